@@ -69,3 +69,95 @@ def path_ancestors(categories: DataFrame, id_col: str = "id",
                               .alias("position", "piece"))
             .select("id", (F.col("position") + 1).alias("position"),
                     F.col("piece").cast("long").alias("ancestor")))
+
+
+def walk_parent_links(categories: DataFrame, checkpoint_every: int = 4,
+                      id_col: str = "id", parent_col: str = "parent") -> DataFrame:
+    """Follow parent links upward from every category.
+
+    Returns ``(id, chain, complete)``: ``chain`` holds the ids visited, starting
+    with the category itself; the walk stops at parent 0 (``complete`` true),
+    at a parent no row has, or before an id would repeat. Each round is one
+    lookup join against the category table; finished walks leave the loop and
+    the state is checkpointed every ``checkpoint_every`` rounds, so lineage
+    stays short however deep the tree is.
+    """
+    links = categories.select(F.col(id_col).alias("_node"), F.col(parent_col).alias("_up"))
+    state = categories.select(F.col(id_col).alias("id"), F.array(F.col(id_col)).alias("chain"),
+                              F.col(parent_col).alias("next"))
+    finished = []
+    rounds = 0
+    while True:
+        stepped = state.join(links, state["next"] == links["_node"], "left")
+        at_root = F.coalesce(F.col("next") == 0, F.lit(False))
+        stop = at_root | F.col("_node").isNull() | F.array_contains("chain", F.col("next"))
+        finished.append(stepped.where(stop).select("id", "chain", at_root.alias("complete")))
+        state = stepped.where(~stop).select(
+            "id", F.concat("chain", F.array(F.col("next"))).alias("chain"), F.col("_up").alias("next"))
+        rounds += 1
+        if rounds % checkpoint_every == 0:
+            state = state.checkpoint(eager=True)
+            done = finished[0]
+            for part in finished[1:]:
+                done = done.unionByName(part)
+            finished = [done.checkpoint(eager=True)]
+        if state.isEmpty():
+            break
+    result = finished[0]
+    for part in finished[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def path_consistency(categories: DataFrame) -> DataFrame:
+    """Each category's parent chain rebuilt and compared with its stored path and depth."""
+    walks = walk_parent_links(categories)
+    stored = categories.select(F.col("id").alias("_id"), F.col("path").alias("_path"),
+                               F.col("depth").alias("_depth"))
+    rebuilt = walks.select("id", F.concat(F.lit("/"), F.array_join(
+        F.transform(F.reverse("chain"), lambda x: x.cast("string")), "/")).alias("computed_path"),
+        F.size("chain").cast("int").alias("computed_depth"), "complete")
+    joined = rebuilt.join(stored, rebuilt["id"] == stored["_id"])
+    return joined.select("id", "computed_path", "computed_depth", "complete",
+                         (F.col("computed_path") == F.col("_path")).alias("path_matches"),
+                         (F.col("computed_depth") == F.col("_depth")).alias("depth_matches"))
+
+
+def path_pieces(path: str = "path"):
+    """All ids named in a path (ancestors and the node itself)."""
+    parts = split_path(path)
+    return F.transform(F.filter(parts, lambda p: p != ""), lambda p: p.cast("long"))
+
+
+def subtree_rollup(categories: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per category: direct courses, courses anywhere below it by path, child categories."""
+    cats = categories.select("id", "parent", "path")
+    direct = courses.groupBy(F.col("category").alias("_c")).agg(F.count(F.lit(1)).alias("direct_courses"))
+    placed = courses.select(F.col("id").alias("_course"), "category").join(
+        cats.select(F.col("id").alias("_cat"), "path"), F.col("category") == F.col("_cat"))
+    below = (placed.select("_course", F.explode(F.array_distinct(path_pieces("path"))).alias("_s"))
+             .groupBy("_s").agg(F.count(F.lit(1)).alias("subtree_courses")))
+    children = cats.groupBy(F.col("parent").alias("_p")).agg(F.count(F.lit(1)).alias("child_categories"))
+    out = (cats.join(direct, cats["id"] == direct["_c"], "left")
+           .join(below, cats["id"] == below["_s"], "left")
+           .join(children, cats["id"] == children["_p"], "left"))
+    return out.select("id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                              for c in ("direct_courses", "subtree_courses", "child_categories")])
+
+
+def orphaned_categories(categories: DataFrame) -> DataFrame:
+    """Categories whose path names a missing ancestor or whose parent is missing."""
+    known = categories.select(F.col("id").alias("_k"), F.lit(True).alias("_present"))
+    anc = path_ancestors(categories)
+    missing = (anc.join(known, anc["ancestor"] == known["_k"], "left").where(F.col("_present").isNull())
+               .groupBy(F.col("id").alias("_mid"))
+               .agg(F.array_sort(F.collect_list(F.struct("position", "ancestor"))).alias("_m"))
+               .select("_mid", F.transform("_m", lambda s: s["ancestor"]).alias("missing_ids")))
+    parents = categories.select("id", "path", "parent").join(
+        known, F.col("parent") == known["_k"], "left")
+    flagged = parents.select("id", "path", ((F.col("parent") != 0) & F.col("_present").isNull())
+                             .alias("parent_missing"))
+    out = flagged.join(missing, flagged["id"] == missing["_mid"], "left")
+    return (out.where(F.col("parent_missing") | F.col("missing_ids").isNotNull())
+            .select("id", "path", F.coalesce("missing_ids", F.array().cast("array<bigint>")).alias("missing_ids"),
+                    "parent_missing"))

@@ -53,3 +53,36 @@ def run_category_hierarchy(spark: SparkSession, source: str | JdbcSource,
 def run_category_tree_depth(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
     """The longest category path and the ancestor levels a full flattening needs."""
     return max_path_length(read_table(spark, source, "mdl_course_categories"))
+
+
+def run_category_path_consistency(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    """Each category's parent chain against its stored path and depth."""
+    from learnlytics.operators.hierarchy import path_consistency
+    from learnlytics.session import shared_dir
+    shared_dir(spark)
+    return path_consistency(read_table(spark, source, "mdl_course_categories"))
+
+
+def run_category_course_rollup(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    """Direct, subtree and child counts per category."""
+    from learnlytics.operators.hierarchy import subtree_rollup
+    return subtree_rollup(read_table(spark, source, "mdl_course_categories"),
+                          read_table(spark, source, "mdl_course"))
+
+
+def courses_without_category(courses: DataFrame, categories: DataFrame) -> DataFrame:
+    """Courses whose category does not exist (the site course's 0 included)."""
+    ids = categories.select(F.col("id").alias("_cid"))
+    return (courses.join(ids, courses["category"] == ids["_cid"], "left_anti")
+            .select("id", "category", "fullname"))
+
+
+def run_courses_without_category(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    return courses_without_category(read_table(spark, source, "mdl_course"),
+                                    read_table(spark, source, "mdl_course_categories"))
+
+
+def run_category_orphans(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    """Categories whose stored path or parent names a missing category."""
+    from learnlytics.operators.hierarchy import orphaned_categories
+    return orphaned_categories(read_table(spark, source, "mdl_course_categories"))

@@ -1,0 +1,71 @@
+"""A keyed table kept as numbered, complete versions, for exactly-once upserts.
+
+Version ``n`` of the table lives in ``<root>/version=n``; ``<root>/_versions``
+records the versions whose write finished. A streaming micro-batch ``b`` reads
+the newest finished version below ``b``, merges its rows and writes version
+``b``. Replaying batch ``b`` after a failure rewrites version ``b`` from the
+same input, so every batch takes effect exactly once. Writers materialise the
+merged rows in the shared checkpoint folder before writing, so a write never
+reads the folder it replaces.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_versions"
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        try:
+            log = self.spark.read.parquet(self._log)
+        except AnalysisException:
+            return None
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        return log.agg(F.max("version")).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The rows of ``version`` (default: the newest finished one), or None."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        return (self.spark.read.parquet(self.root).where(F.col("version") == version).drop("version"))
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Write ``rows`` as ``version`` (replacing an unfinished or replayed copy)."""
+        staged = rows.checkpoint(eager=True)
+        (staged.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.root))
+        (self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._log))
+
+    def upsert(self, changed: DataFrame, keys: list[str], version: int, combine=None) -> None:
+        """Replace (or, with ``combine``, merge) the rows of ``changed`` by ``keys``.
+
+        ``combine(old, new)`` receives the previous rows of the changed keys and
+        the changed rows (both with the same columns) and returns the merged rows;
+        by default the changed rows simply replace the old ones.
+        """
+        previous = self.read(self.latest_version(below=version))
+        if previous is None:
+            merged = changed if combine is None else combine(None, changed)
+        else:
+            changed_keys = changed.select(*keys)
+            cond = None
+            for k in keys:
+                part = previous[k].eqNullSafe(changed_keys[k])
+                cond = part if cond is None else cond & part
+            keep = previous.join(changed_keys, cond, "left_anti")
+            touched = previous.join(changed_keys, cond, "left_semi")
+            updated = changed if combine is None else combine(touched, changed)
+            merged = keep.unionByName(updated)
+        self.write(merged, version)

@@ -1,6 +1,6 @@
 """A keyed table kept as numbered, complete versions, for exactly-once upserts.
 
-Version ``n`` of the table lives in ``<root>/version=n``; ``<root>/_versions``
+Version ``n`` of the table lives in ``<root>/data/version=n``; ``<root>/commits``
 records the versions whose write finished. A streaming micro-batch ``b`` reads
 the newest finished version below ``b``, merges its rows and writes version
 ``b``. Replaying batch ``b`` after a failure rewrites version ``b`` from the
@@ -23,7 +23,11 @@ class VersionedTable:
 
     @property
     def _log(self) -> str:
-        return f"{self.root}/_versions"
+        return f"{self.root}/commits"
+
+    @property
+    def _data(self) -> str:
+        return f"{self.root}/data"
 
     def latest_version(self, below: int | None = None) -> int | None:
         try:
@@ -39,13 +43,13 @@ class VersionedTable:
         version = self.latest_version() if version is None else version
         if version is None:
             return None
-        return (self.spark.read.parquet(self.root).where(F.col("version") == version).drop("version"))
+        return self.spark.read.parquet(self._data).where(F.col("version") == version).drop("version")
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Write ``rows`` as ``version`` (replacing an unfinished or replayed copy)."""
         staged = rows.checkpoint(eager=True)
         (staged.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.root))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self._data))
         (self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._log))
 
     def upsert(self, changed: DataFrame, keys: list[str], version: int, combine=None) -> None:

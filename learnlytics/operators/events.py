@@ -27,7 +27,7 @@ def known_user(col: str = "userid"):
     return F.when(F.col(col) != 0, F.col(col))
 
 
-def sessionize(events: DataFrame, gap: int = SESSION_GAP, width: int = 3_600) -> DataFrame:
+def sessionize(events: DataFrame, gap: int = SESSION_GAP, width: int = 86_400) -> DataFrame:
     """Sessions of each user: a new one starts when the gap to the user's previous
     event exceeds ``gap`` seconds (a gap of exactly ``gap`` stays in the session).
 
@@ -74,3 +74,19 @@ def event_days(log: DataFrame) -> DataFrame:
     """Distinct ``(userid, day)`` of events by known users."""
     return (log.where(F.col("userid") != 0)
             .select("userid", utc_day("timecreated").alias("day")).distinct())
+
+
+def merge_intervals(rows: DataFrame, gap: int = SESSION_GAP, width: int = 86_400) -> DataFrame:
+    """Group each user's time intervals ``[_start, _end]`` into sessions.
+
+    Intervals (sorted by ``_start``, then ``_tie``) join the current session
+    while their start is at most ``gap`` seconds after the latest end seen so
+    far. Adds ``_session``: the start of the session the row belongs to. Single
+    events are intervals with ``_start == _end``; stored sessions are longer ones,
+    so new events can extend, bridge or add sessions.
+    """
+    prior = running_max_in_order(rows, ["userid"], "_start", "_tie", "_end", "_reach", width,
+                                 inclusive=False)
+    opened = prior.withColumn("_open", F.when(
+        F.col("_reach").isNull() | (F.col("_start") - F.col("_reach") > gap), F.col("_start")))
+    return running_max_in_order(opened, ["userid"], "_start", "_tie", "_open", "_session", width)

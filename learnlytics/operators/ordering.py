@@ -83,13 +83,13 @@ def neighbour_in_order(df: DataFrame, keys: list[str], time_col: str, tie_col: s
 
 
 def running_max_in_order(df: DataFrame, keys: list[str], time_col: str, tie_col: str,
-                         value: str, out: str, width: int = 86_400) -> DataFrame:
-    """Add ``out``: the greatest ``value`` over rows of the same ``keys`` up to and
-    including this one in ``(time_col, tie_col)`` order, bucketed like
-    :func:`neighbour_in_order`."""
+                         value: str, out: str, width: int = 86_400, inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over rows of the same ``keys`` up to
+    this one in ``(time_col, tie_col)`` order (the row itself included unless
+    ``inclusive`` is false), bucketed like :func:`neighbour_in_order`."""
     d = df.withColumn("_bucket", time_bucket(time_col, width))
     upto = (Window.partitionBy(*keys, "_bucket").orderBy(time_col, tie_col)
-            .rowsBetween(Window.unboundedPreceding, 0))
+            .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     d = d.withColumn(out, F.max(value).over(upto))
     per_bucket = d.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -229,3 +229,61 @@ def run_course_activity_incremental(spark: SparkSession, source: str, target: st
                                              "total_users long, reads_sum long, reads_n long, "
                                              "writes_sum long, writes_n long")
     return activity_report_from_counters(counters, dimension)
+
+
+# -- user sessions -------------------------------------------------------------
+
+SESSION_KEYS = ["userid"]
+
+
+def _merge_session_batch(previous: DataFrame | None, events: DataFrame, gap: int) -> DataFrame:
+    """Stored sessions of the batch's users re-merged with the batch's events."""
+    from learnlytics.operators.events import merge_intervals
+    fresh = events.select("userid", F.col("timecreated").alias("_start"), F.col("timecreated").alias("_end"),
+                          F.col("id").alias("_tie"), F.lit(1).cast("long").alias("events"),
+                          F.array("courseid").alias("course_set"))
+    if previous is not None:
+        stored = previous.join(events.select("userid").distinct(), "userid", "left_semi").select(
+            "userid", "_start", "_end", F.lit(-1).cast("long").alias("_tie"), "events", "course_set")
+        fresh = stored.unionByName(fresh)
+    grouped = merge_intervals(fresh, gap)
+    totals = grouped.groupBy("userid", "_session").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("events").alias("events"))
+    courses = (grouped.select("userid", "_session", F.explode("course_set").alias("courseid"))
+               .groupBy("userid", "_session").agg(F.collect_set("courseid").alias("course_set")))
+    return totals.join(courses, ["userid", "_session"], "left").drop("_session")
+
+
+def stream_user_sessions(spark: SparkSession, log_stream: DataFrame, root: str, checkpoint: str,
+                         gap: int = 1800) -> VersionedTable:
+    """Keep every user's sessions current as events arrive.
+
+    Events are de-duplicated by id within the lateness bound; each batch's
+    events are merged with the stored sessions of the users they belong to, so
+    a late event can extend, bridge or add sessions. A session whose end lies
+    more than the lateness bound plus ``gap`` behind the newest event can no
+    longer change.
+    """
+    events = (_event_time(log_stream.where(F.col("userid") != 0)).withWatermark("_ts", LATENESS)
+              .dropDuplicates(["id", "_ts"]))
+    table = VersionedTable(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        previous = table.read(table.latest_version(below=batch_id))
+        touched = _merge_session_batch(previous, batch, gap)
+        table.upsert(touched, SESSION_KEYS, batch_id)
+    _run(events, handle, checkpoint)
+    return table
+
+
+def run_user_sessions_stream(spark: SparkSession, source: str, target: str | None = None,
+                             checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    target, checkpoint = _folders(spark, "user-sessions", target, checkpoint)
+    table = stream_user_sessions(spark, read_table_stream(spark, source, LOG, files_per_batch), target, checkpoint)
+    sessions = table.read()
+    if sessions is None:
+        return spark.createDataFrame([], "userid long, session_start timestamp_ntz, session_end timestamp_ntz, "
+                                         "events long, courses long")
+    return sessions.select("userid", epoch_to_timestamp("_start").alias("session_start"),
+                           epoch_to_timestamp("_end").alias("session_end"), F.col("events").cast("long"),
+                           F.size("course_set").cast("long").alias("courses"))

@@ -79,3 +79,14 @@ def test_sessions_match_brute_force(spark):
                "userid", F.col("session_start").cast("timestamp").alias("session_start"),
                F.col("session_end").cast("timestamp").alias("session_end"), "events", "courses").collect()}
     assert got == brute_sessions(rows)
+
+
+def test_interval_merge_of_events_matches_brute_force(spark):
+    from learnlytics.operators.events import merge_intervals
+    df = events(spark, seed=5)
+    rows = [tuple(r) for r in df.collect()]
+    intervals = df.select("userid", F.col("timecreated").alias("_start"), F.col("timecreated").alias("_end"),
+                          F.col("id").alias("_tie"), "courseid")
+    merged = (merge_intervals(intervals, width=700).groupBy("userid", "_session")
+              .agg(F.max("_end").alias("e"), F.count(F.lit(1)).alias("n"), F.countDistinct("courseid").alias("c")))
+    assert {(r.userid, r._session, r.e, r.n, r.c) for r in merged.collect()} == brute_sessions(rows)

@@ -90,3 +90,15 @@ def test_incremental_activity_matches_rebuild(spark, odd, tmp_path):
         stage(spark, paths[2:], folder, table)
     result = jobs.run_course_activity_incremental(spark, folder, target, checkpoint)
     assert rows_of_spark(result) == rows_of_spark(run_course_activity(spark, odd))
+
+
+def test_sessions_stream_matches_batch_after_restart(spark, log_stream_folder, tmp_path):
+    from learnlytics.plans.logs import user_sessions
+    log, paths, folder = log_stream_folder
+    target, checkpoint = str(tmp_path / "sess"), str(tmp_path / "sess-cp")
+    # Sessions that straddle the stop are bridged by the second run.
+    stage(spark, paths[:3], folder, LOG)
+    jobs.run_user_sessions_stream(spark, folder, target, checkpoint)
+    stage(spark, paths[3:], folder, LOG)
+    result = jobs.run_user_sessions_stream(spark, folder, target, checkpoint)
+    assert rows_of_spark(result) == rows_of_spark(user_sessions(log))

@@ -46,3 +46,18 @@ def course_co_enrolment_rank(edges: DataFrame) -> DataFrame:
 def run_course_co_enrolment_rank(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
     """Weighted PageRank of courses on the co-enrolment graph."""
     return course_co_enrolment_rank(_edges(spark, source))
+
+
+def similar_users_by_courses(edges: DataFrame, min_courses: int = 3, threshold: float = 0.6) -> DataFrame:
+    """Pairs of users (with at least ``min_courses`` courses) enrolled in nearly
+    the same courses; ``jaccard`` is exact, and pairs at or above 0.8 are found
+    with high probability."""
+    from learnlytics.operators.similarity import similar_pairs
+    counts = edges.groupBy("userid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_courses)
+    kept = edges.join(counts.select("userid"), "userid", "left_semi")
+    pairs = similar_pairs(kept, "userid", "courseid", threshold)
+    return pairs.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), "jaccard")
+
+
+def run_similar_users_by_courses(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    return similar_users_by_courses(_edges(spark, source))

@@ -70,3 +70,29 @@ def test_rank_and_neighbours(spark):
     neighbours = {row.courseid: row.neighbours for row in co_enrolled_course_counts(df).collect()}
     for c in nodes:
         assert neighbours[c] == sum(1 for (a, _) in w if a == c)
+
+
+def test_similar_users_recall_and_precision(spark):
+    from learnlytics.plans.graphs import similar_users_by_courses
+    rng = random.Random(9)
+    sets = {}
+    user = 0
+    for base in range(12):                                   # groups of near-identical course sets
+        core = rng.sample(range(1, 200), 8)
+        for _ in range(4):
+            user += 1
+            s = set(core)
+            if rng.random() < 0.5:
+                s.discard(core[0])
+            sets[user] = s
+    for _ in range(60):                                      # unrelated users, some with 1-2 courses
+        user += 1
+        sets[user] = set(rng.sample(range(1, 200), rng.randint(1, 9)))
+    edges = spark.createDataFrame([(u, c) for u, s in sets.items() for c in s], "userid long, courseid long")
+    got = {(r.user_a, r.user_b): r.jaccard for r in similar_users_by_courses(edges).collect()}
+    eligible = sorted(u for u, s in sets.items() if len(s) >= 3)
+    truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+             for i, a in enumerate(eligible) for b in eligible[i + 1:]}
+    high = [p for p, j in truth.items() if j >= 0.8]
+    assert high and sum(p in got for p in high) >= 0.9 * len(high)
+    assert all(truth[p] >= 0.6 and abs(truth[p] - j) < 1e-12 for p, j in got.items())

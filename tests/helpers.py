@@ -6,13 +6,15 @@ import importlib
 import pkgutil
 
 import learnlytics.plans
+import learnlytics.streaming
 
 
 def find_runner(name: str):
-    """The ``run_<name>`` function of the plans package."""
-    for info in pkgutil.iter_modules(learnlytics.plans.__path__):
-        module = importlib.import_module(f"learnlytics.plans.{info.name}")
-        runner = getattr(module, f"run_{name}", None)
-        if runner is not None:
-            return runner
+    """The ``run_<name>`` function of the plans or streaming packages."""
+    for package in (learnlytics.plans, learnlytics.streaming):
+        for info in pkgutil.iter_modules(package.__path__):
+            module = importlib.import_module(f"{package.__name__}.{info.name}")
+            runner = getattr(module, f"run_{name}", None)
+            if runner is not None:
+                return runner
     raise LookupError(name)

@@ -30,8 +30,15 @@ def split_into_files(spark, df, folder, table, pieces, key="id"):
     return paths
 
 
+_delivered = [0]
+
+
 def stage(spark, paths, stream_folder, table):
-    """Deliver the given part folders into ``<stream_folder>/<table>.parquet``."""
+    """Deliver the given part folders into ``<stream_folder>/<table>.parquet``.
+
+    The stream reads new files in order of modification time, so each delivered
+    file gets a later time than the one before, as files arriving one by one would.
+    """
     target = os.path.join(stream_folder, f"{table}.parquet")
     os.makedirs(target, exist_ok=True)
     for p in paths:
@@ -41,6 +48,9 @@ def stage(spark, paths, stream_folder, table):
                 if not os.path.exists(dest):
                     with open(os.path.join(p, name), "rb") as src, open(dest, "wb") as out:
                         out.write(src.read())
+                    _delivered[0] += 1
+                    stamp = 1_700_000_000 + _delivered[0] * 10
+                    os.utime(dest, (stamp, stamp))
 
 
 @pytest.fixture()

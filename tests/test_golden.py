@@ -53,6 +53,7 @@ def test_hierarchy_of_a_single_root_and_malformed_path(spark):
     single = spark.createDataFrame([CATEGORIES[0]], CATEGORY_SCHEMA)
     assert flatten_hierarchy(single, 3).count() == 1
     assert max_path_length(single).first().levels == 0
+    # A malformed path, made up for the test.
     bad = spark.createDataFrame([(2, "Bad", 0, 1, "/x/2", 1)], CATEGORY_SCHEMA)
     with pytest.raises(Exception):
         flatten_hierarchy(bad, 3).collect()

@@ -33,16 +33,37 @@ def sessionize(events: DataFrame, gap: int = SESSION_GAP, width: int = 86_400) -
 
     ``events`` holds one row per event with ``id, userid, courseid, timecreated``.
     Returns ``userid, session_start, session_end, events, courses``.
+
+    Each user's events are cut into time buckets of ``width`` seconds, so a user
+    with a large share of all events is spread over many tasks. Sessions are
+    first found within each bucket; a table with one row per user and bucket
+    then decides whether a bucket's first session continues the one open at the
+    end of the previous non-empty bucket, and which session start it carries.
     """
-    ordered = neighbour_in_order(events, ["userid"], "timecreated", "id", ["timecreated"],
-                                 direction="previous", width=width)
-    starts = ordered.withColumn(
-        "_start", F.when(F.col("prev_timecreated").isNull()
-                         | (F.col("timecreated") - F.col("prev_timecreated") > gap),
-                         F.col("timecreated")))
-    tagged = running_max_in_order(starts, ["userid"], "timecreated", "id", "_start", "_session",
-                                  width=width)
-    return (tagged.groupBy("userid", "_session")
+    t = F.col("timecreated")
+    d = events.withColumn("_bucket", F.floor(t / F.lit(width)))
+    in_bucket = Window.partitionBy("userid", "_bucket").orderBy("timecreated", "id")
+    prev = F.lag("timecreated").over(in_bucket)
+    d = (d.withColumn("_prev", prev)
+         .withColumn("_local_start", F.when(F.col("_prev").isNull() | (t - F.col("_prev") > gap), t)))
+    d = d.withColumn("_provisional", F.max("_local_start").over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    buckets = d.groupBy("userid", "_bucket").agg(
+        F.min("timecreated").alias("_first"), F.max("timecreated").alias("_last"),
+        F.max(F.when(F.col("_prev").isNotNull(), F.col("_local_start"))).alias("_last_inner_start"))
+    across = Window.partitionBy("userid").orderBy("_bucket")
+    buckets = buckets.withColumn("_continues", F.coalesce(
+        F.col("_first") - F.lag("_last").over(across) <= gap, F.lit(False)))
+    buckets = buckets.withColumn("_own", F.coalesce(
+        F.col("_last_inner_start"), F.when(~F.col("_continues"), F.col("_first"))))
+    buckets = buckets.select(
+        F.col("userid").alias("_u"), F.col("_bucket").alias("_b"), F.col("_first").alias("_head"),
+        F.when(F.col("_continues"), F.last("_own", ignorenulls=True).over(
+            across.rowsBetween(Window.unboundedPreceding, -1))).otherwise(F.col("_first")).alias("_head_start"))
+    joined = d.join(buckets, (d["userid"] == buckets["_u"]) & (d["_bucket"] == buckets["_b"]))
+    session = F.when(F.col("_provisional") == F.col("_head"), F.col("_head_start")).otherwise(F.col("_provisional"))
+    return (joined.withColumn("_session", session)
+            .groupBy("userid", "_session")
             .agg(F.max("timecreated").alias("_end"), F.count(F.lit(1)).alias("events"),
                  F.countDistinct("courseid").alias("courses"))
             .select("userid", epoch_to_timestamp("_session").alias("session_start"),

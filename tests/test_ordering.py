@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -71,11 +73,12 @@ def brute_sessions(rows, gap=1800):
     return {(u, s, v[0], v[1], len(v[2])) for (u, s), v in out.items()}
 
 
-def test_sessions_match_brute_force(spark):
+@pytest.mark.parametrize("width", [60, 900, 86_400])
+def test_sessions_match_brute_force(spark, width):
     df = events(spark, seed=11)
     rows = [tuple(r) for r in df.collect()]
     got = {(r.userid, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.events, r.courses)
-           for r in sessionize(df, width=900).select(
+           for r in sessionize(df, width=width).select(
                "userid", F.col("session_start").cast("timestamp").alias("session_start"),
                F.col("session_end").cast("timestamp").alias("session_end"), "events", "courses").collect()}
     assert got == brute_sessions(rows)

@@ -21,7 +21,7 @@ from learnlytics.operators.ordering import neighbour_in_order
 from learnlytics.plans.activity import course_names
 from learnlytics.plans.courses import course_dimension
 from learnlytics.session import scratch_path, shared_dir
-from learnlytics.sinks.publish import JdbcTarget, publish, read_published, table_exists
+from learnlytics.sinks.publish import JdbcTarget, publish, read_published, table_exists, target_path
 from learnlytics.sources.tables import JdbcSource, read_table
 
 # The log component of web-conference activities.
@@ -58,26 +58,50 @@ def keyed_conference_events(log: DataFrame) -> DataFrame:
     return distinct_events(rows).select(F.col("id").alias("event_id"), *conference_columns("UTC"))
 
 
+# Width of the id ranges the merged conference table is partitioned by.
+ID_BLOCK = 1_000_000
+# Above this many touched id blocks a merge compares with the whole table.
+MAX_PRUNED_BLOCKS = 10_000
+
+
 def merge_conference_events(spark: SparkSession, log: DataFrame, target: str | JdbcTarget,
                             table: str = CONFERENCE_TABLE) -> int:
     """Upsert conference events into ``target.table`` by ``event_id``.
 
     Only ids the table lacks are appended, so merging the same rows again adds
-    nothing. The new rows are materialised in the shared checkpoint folder
-    before the append, so the write never reads the table it writes. Returns
-    the number of rows added.
+    nothing. A folder target is partitioned by ranges of ``ID_BLOCK`` ids, and
+    a merge reads back only the ranges its rows fall in. The new rows are
+    materialised in the shared checkpoint folder before the append, so the
+    write never reads the table it writes. Returns the number of rows added.
     """
+    shared_dir(spark)
     incoming = keyed_conference_events(log)
+    folder = not isinstance(target, JdbcTarget)
+    if folder:
+        incoming = incoming.withColumn("id_block", F.floor(F.col("event_id") / F.lit(ID_BLOCK)))
+    incoming = incoming.checkpoint(eager=True)
     if table_exists(spark, target, table):
-        present = read_published(spark, target, table).select("event_id")
-        incoming = incoming.join(present, "event_id", "left_anti")
-    shared_dir(spark)
+        present = read_published(spark, target, table)
+        if folder:
+            blocks = incoming.select("id_block").distinct()
+            if blocks.count() <= MAX_PRUNED_BLOCKS:
+                present = present.where(F.col("id_block").isin([r[0] for r in blocks.collect()]))
+        incoming = incoming.join(present.select("event_id"), "event_id", "left_anti")
     fresh = incoming.checkpoint(eager=True)
     added = fresh.count()
-    publish(fresh, target, table, "append")
+    if folder:
+        fresh.write.mode("append").partitionBy("id_block").parquet(target_path(target, table))
+    else:
+        publish(fresh, target, table, "append")
     return added
 
 
+def read_merged_conference_events(spark: SparkSession, target: str | JdbcTarget,
+                                  table: str = CONFERENCE_TABLE) -> DataFrame:
+    """The merged conference table in its published columns."""
+    return read_published(spark, target, table).drop("id_block")
+
+
 def run_conference_events_merge(spark: SparkSession, source: str | JdbcSource,
                                 target: str | JdbcTarget | None = None) -> DataFrame:
     """Merge the log's conference events into ``target`` and return the table.
@@ -86,7 +110,7 @@ def run_conference_events_merge(spark: SparkSession, source: str | JdbcSource,
     """
     target = target or scratch_path(spark, f"conference-merge-{uuid.uuid4().hex}")
     merge_conference_events(spark, read_table(spark, source, LOG), target)
-    return read_published(spark, target, CONFERENCE_TABLE)
+    return read_merged_conference_events(spark, target)
 
 
 def conference_attendance(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.time import epoch_to_timestamp, lookback_cutoff
 from learnlytics.plans.activity import DEFAULT_AS_OF, DEFAULT_DAYS, course_names
-from learnlytics.plans.conference import CONFERENCE_TABLE, merge_conference_events
+from learnlytics.plans.conference import merge_conference_events, read_merged_conference_events
 from learnlytics.plans.courses import course_dimension
 from learnlytics.session import scratch_path, shared_dir
 from learnlytics.sinks.publish import publish, read_published, table_exists
@@ -58,7 +58,7 @@ def run_conference_events_stream(spark: SparkSession, source: str, target: str |
                                  checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
     target, checkpoint = _folders(spark, "conference-stream", target, checkpoint)
     stream_conference_events(spark, read_table_stream(spark, source, LOG, files_per_batch), target, checkpoint)
-    return read_published(spark, target, CONFERENCE_TABLE)
+    return read_merged_conference_events(spark, target)
 
 
 # -- landing the log -----------------------------------------------------------

@@ -83,7 +83,7 @@ def test_merge_adds_only_new_ids(spark, odd, tmp_path):
     added_first = merge_conference_events(spark, part, target)
     assert merge_conference_events(spark, part, target) == 0
     added_rest = merge_conference_events(spark, log, target)
-    table = read_published(spark, target, "conference_events")
+    table = read_published(spark, target, "conference_events").drop("id_block")
     expected = log.where(F.col("component") == "mod_bigbluebuttonbn").select("id").distinct().count()
     assert added_first + added_rest == table.count() == expected
     assert table.select("event_id").distinct().count() == expected

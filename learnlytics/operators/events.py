@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.time import epoch_to_timestamp, utc_day
-from learnlytics.operators.ordering import neighbour_in_order, running_max_in_order
+from learnlytics.operators.ordering import running_max_in_order
 
 SESSION_GAP = 1800
 

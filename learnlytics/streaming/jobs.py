@@ -13,7 +13,7 @@ from learnlytics.plans.activity import DEFAULT_AS_OF, DEFAULT_DAYS, course_names
 from learnlytics.plans.conference import merge_conference_events, read_merged_conference_events
 from learnlytics.plans.courses import course_dimension
 from learnlytics.session import scratch_path, shared_dir
-from learnlytics.sinks.publish import publish, read_published, table_exists
+from learnlytics.sinks.publish import read_published, table_exists
 from learnlytics.sinks.versioned import VersionedTable
 from learnlytics.sources.streams import read_table_stream
 from learnlytics.sources.tables import read_table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.plans.conference import merge_conference_events
 from learnlytics.plans.refresh import REPORT_TABLES, refresh
-from learnlytics.sinks.publish import PublishTypeError, conform_by_name, publish, read_published
+from learnlytics.sinks.publish import PublishTypeError, conform_by_name, read_published
 from learnlytics.sources.schema import SourceSchemaError, require_sources, schema_problems
 from learnlytics.sources.snapshot import land_snapshot, profile_table
 from learnlytics.sources.tables import PLATFORM_TABLES, read_table

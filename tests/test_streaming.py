@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
@@ -20,8 +21,7 @@ LOG = "mdl_logstore_standard_log"
 
 def split_into_files(spark, df, folder, table, pieces, key="id"):
     """Write ``df`` as ``pieces`` files, cut by ranges of ``key``; returns the file paths."""
-    bounded = df.withColumn("_piece", F.ntile(pieces).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(key)))
+    bounded = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(key)))
     paths = []
     for i in range(1, pieces + 1):
         path = os.path.join(folder, "parts", f"{table}-{i:03d}")

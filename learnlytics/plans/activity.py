@@ -89,12 +89,18 @@ def _dimension(spark, source, dimension):
 
 def run_course_activity(spark: SparkSession, source: str | JdbcSource,
                         as_of: str | dt.date = DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
-                        dimension: DataFrame | None = None) -> DataFrame:
+                        dimension: DataFrame | None = None, target=None) -> DataFrame:
     """The course activity report. ``dimension`` is the course dimension to use,
-    such as the published course table; by default it is built from ``source``."""
-    return course_activity(read_table(spark, source, "mdl_stats_user_monthly"),
-                           read_table(spark, source, "mdl_stats_user_weekly"),
-                           _dimension(spark, source, dimension), as_of, days)
+    such as the published course table; by default it is built from ``source``.
+    With ``target``, the course names are read from the course table published
+    there and the report is published as ``course_activity`` (replacing it)."""
+    from learnlytics.sinks.publish import publish_report, read_published
+    if dimension is None and target is not None:
+        dimension = read_published(spark, target, "course_dimension")
+    report = course_activity(read_table(spark, source, "mdl_stats_user_monthly"),
+                             read_table(spark, source, "mdl_stats_user_weekly"),
+                             _dimension(spark, source, dimension), as_of, days)
+    return publish_report(report, "stats", target, "course_activity")
 
 
 def sort_by_reads(report: DataFrame) -> DataFrame:

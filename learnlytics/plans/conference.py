@@ -48,8 +48,13 @@ def conference_events(log: DataFrame, tz: str = "UTC") -> DataFrame:
     return conference_rows(log).select(*conference_columns(tz))
 
 
-def run_conference_events(spark: SparkSession, source: str | JdbcSource, tz: str = "UTC") -> DataFrame:
-    return conference_events(read_table(spark, source, LOG), tz)
+def run_conference_events(spark: SparkSession, source: str | JdbcSource, tz: str = "UTC",
+                          target: str | JdbcTarget | None = None, mode: str = "append") -> DataFrame:
+    """Conference events; with ``target``, also written there as
+    ``conference_events``, appended by default (``mode="overwrite"`` replaces)."""
+    from learnlytics.sinks.publish import publish_report
+    events = conference_events(read_table(spark, source, LOG), tz)
+    return publish_report(events, "conference", target, CONFERENCE_TABLE, mode)
 
 
 def keyed_conference_events(log: DataFrame) -> DataFrame:

@@ -33,15 +33,20 @@ def course_dimension(courses: DataFrame, categories: DataFrame, levels: int = 2)
 
 
 def run_course_dimension(spark: SparkSession, source: str | JdbcSource,
-                         levels: int = 2) -> DataFrame:
-    """The published course dimension (two ancestor levels)."""
-    return course_dimension(read_table(spark, source, "mdl_course"),
-                            read_table(spark, source, "mdl_course_categories"), levels)
-
-
-def run_course_dimension_v2(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
-    """The course dimension with three ancestor levels."""
-    return run_course_dimension(spark, source, levels=3)
+                         levels: int = 2, target=None) -> DataFrame:
+    """The course dimension (two ancestor levels). With ``target``, it is also
+    published there as ``course_dimension``, replacing the previous table."""
+    from learnlytics.sinks.publish import publish_report
+    result = course_dimension(read_table(spark, source, "mdl_course"),
+                              read_table(spark, source, "mdl_course_categories"), levels)
+    table, report = ("course_dimension", "courses") if levels == 2 else ("course_dimension_v2", "courses_v2")
+    return publish_report(result, report, target, table)
+
+
+def run_course_dimension_v2(spark: SparkSession, source: str | JdbcSource, target=None) -> DataFrame:
+    """The course dimension with three ancestor levels, published as its own
+    ``course_dimension_v2`` table when given a ``target``."""
+    return run_course_dimension(spark, source, levels=3, target=target)
 
 
 def run_category_hierarchy(spark: SparkSession, source: str | JdbcSource,

@@ -8,6 +8,7 @@ without an enrolment keep one row with empty enrolment fields.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from learnlytics.operators.enrolments import (
     of_active_users,
     role_names,
 )
-from learnlytics.sinks.publish import conform_by_name
+from learnlytics.session import scratch_path
+from learnlytics.sinks.publish import JdbcTarget, conform_by_name, publish, read_published
 from learnlytics.sources.tables import JdbcSource, read_table
 
 # User columns of the roster, with their published names.
@@ -86,11 +88,16 @@ def enrolment_roster(users: DataFrame, enrolments: DataFrame, methods: DataFrame
                            for c in roster.columns])
 
 
-def run_enrolment_roster(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
-    return enrolment_roster(read_table(spark, source, "mdl_user"),
-                            read_table(spark, source, "mdl_user_enrolments"),
-                            read_table(spark, source, "mdl_enrol"),
-                            read_table(spark, source, "mdl_role"))
+def run_enrolment_roster(spark: SparkSession, source: str | JdbcSource,
+                         target: str | JdbcTarget | None = None) -> DataFrame:
+    """The roster; with ``target``, also published there as ``enrolment_roster``
+    (replacing it)."""
+    from learnlytics.sinks.publish import publish_report
+    roster = enrolment_roster(read_table(spark, source, "mdl_user"),
+                              read_table(spark, source, "mdl_user_enrolments"),
+                              read_table(spark, source, "mdl_enrol"),
+                              read_table(spark, source, "mdl_role"))
+    return publish_report(roster, "users", target, "enrolment_roster")
 
 
 def run_enrolment_roster_legacy(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
@@ -233,10 +240,17 @@ def dangling_enrolments(enrolments, methods, users) -> DataFrame:
     return rows.where(~has_m | ~has_u).select("id", "enrolid", "userid", missing.alias("missing"))
 
 
-def run_dangling_enrolments(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
-    return dangling_enrolments(read_table(spark, source, "mdl_user_enrolments"),
-                               read_table(spark, source, "mdl_enrol"),
-                               read_table(spark, source, "mdl_user"))
+def run_dangling_enrolments(spark: SparkSession, source: str | JdbcSource,
+                            target: str | JdbcTarget | None = None) -> DataFrame:
+    """Write the dangling enrolment rows to the quarantine table
+    ``dangling_enrolments`` under ``target`` (replacing it; a new folder under the
+    shared folder by default) and return the table."""
+    flagged = dangling_enrolments(read_table(spark, source, "mdl_user_enrolments"),
+                                  read_table(spark, source, "mdl_enrol"),
+                                  read_table(spark, source, "mdl_user"))
+    target = target or scratch_path(spark, f"quarantine-{uuid.uuid4().hex}")
+    publish(flagged, target, "dangling_enrolments", "overwrite")
+    return read_published(spark, target, "dangling_enrolments")
 
 
 def duplicate_enrolment_pairs(enrolments: DataFrame) -> DataFrame:

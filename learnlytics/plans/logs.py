@@ -234,11 +234,14 @@ def log_dedup(log: DataFrame) -> DataFrame:
 
 
 def run_log_dedup(spark: SparkSession, source: str | JdbcSource, target: str | None = None) -> DataFrame:
-    """The de-duplicated log; with ``target``, it is also written there as table
-    ``log_dedup`` (replacing the previous copy) and read back."""
-    result = log_dedup(_log(spark, source))
-    if target is None:
-        return result
+    """Write the de-duplicated log as table ``log_dedup`` under ``target``
+    (replacing the previous copy; a new folder under the shared folder by
+    default) and return it."""
+    import uuid
+
+    from learnlytics.session import scratch_path
     from learnlytics.sinks.publish import publish, read_published
+    result = log_dedup(_log(spark, source))
+    target = target or scratch_path(spark, f"log-dedup-{uuid.uuid4().hex}")
     publish(result, target, "log_dedup", "overwrite")
     return read_published(spark, target, "log_dedup")

@@ -20,7 +20,7 @@ from learnlytics.plans.courses import run_course_dimension, run_course_dimension
 from learnlytics.plans.enrolments import run_enrolment_roster
 from learnlytics.session import scratch_path
 from learnlytics.sources.schema import require_sources
-from learnlytics.sinks.publish import JdbcTarget, conform_by_name, publish, published_types, read_published
+from learnlytics.sinks.publish import JdbcTarget, published_types, read_published
 from learnlytics.sources.tables import JdbcSource
 
 # Report label -> published table name.
@@ -55,16 +55,15 @@ def refresh(spark: SparkSession, source: str | JdbcSource, target: str | JdbcTar
     require_sources(spark, source)
     modes = dict(WRITE_MODES, conference=conference_mode)
     jobs = [
-        ("courses", lambda: run_course_dimension(spark, source)),
-        ("courses_v2", lambda: run_course_dimension_v2(spark, source)),
-        ("users", lambda: run_enrolment_roster(spark, source)),
-        ("stats", lambda: run_course_activity(
-            spark, source, as_of, days,
-            dimension=read_published(spark, target, REPORT_TABLES["courses"]))),
-        ("conference", lambda: run_conference_events(spark, source, tz)),
+        ("courses", lambda: run_course_dimension(spark, source, target=target)),
+        ("courses_v2", lambda: run_course_dimension_v2(spark, source, target=target)),
+        ("users", lambda: run_enrolment_roster(spark, source, target=target)),
+        # Reads the course names from the course table published just above.
+        ("stats", lambda: run_course_activity(spark, source, as_of, days, target=target)),
+        ("conference", lambda: run_conference_events(spark, source, tz, target=target, mode=conference_mode)),
     ]
-    for report, build in jobs:
-        publish(conform_by_name(build(), report), target, REPORT_TABLES[report], modes[report])
+    for _, run in jobs:
+        run()
     counts = []
     for report, _ in jobs:
         rows = read_published(spark, target, REPORT_TABLES[report]).count()

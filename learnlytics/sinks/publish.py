@@ -143,3 +143,12 @@ def table_exists(spark: SparkSession, target: str | JdbcTarget, table: str) -> b
         return True
     except AnalysisException:
         return False
+
+
+def publish_report(df: DataFrame, report: str, target: str | JdbcTarget | None, table: str,
+                   mode: str = "overwrite") -> DataFrame:
+    """With a ``target``, publish ``df`` there with ``report``'s name-driven types;
+    return ``df`` unchanged either way."""
+    if target is not None:
+        publish(conform_by_name(df, report), target, table, mode)
+    return df

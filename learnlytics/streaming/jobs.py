@@ -254,24 +254,49 @@ def _merge_session_batch(previous: DataFrame | None, events: DataFrame, gap: int
     return totals.join(courses, ["userid", "_session"], "left").drop("_session")
 
 
+LATENESS_SECONDS = 8 * 86400
+CLOSED_SESSIONS = "closed_sessions"
+
+
 def stream_user_sessions(spark: SparkSession, log_stream: DataFrame, root: str, checkpoint: str,
                          gap: int = 1800) -> VersionedTable:
-    """Keep every user's sessions current as events arrive.
+    """Keep every user's sessions current as events arrive, and emit each
+    session once, to ``<root>/closed_sessions``, when it can no longer change.
 
     Events are de-duplicated by id within the lateness bound; each batch's
     events are merged with the stored sessions of the users they belong to, so
-    a late event can extend, bridge or add sessions. A session whose end lies
-    more than the lateness bound plus ``gap`` behind the newest event can no
-    longer change.
+    a late event can extend, bridge or add sessions. A session ending more than
+    the lateness bound plus ``gap`` before the newest event seen can only be
+    extended by events the stream drops as too late, so it is closed. Closed
+    sessions of batch ``b`` are written to partition ``batch=b``, which a
+    replay of the batch rewrites.
     """
     events = (_event_time(log_stream.where(F.col("userid") != 0)).withWatermark("_ts", LATENESS)
               .dropDuplicates(["id", "_ts"]))
-    table = VersionedTable(spark, root)
+    table = VersionedTable(spark, f"{root}/sessions")
+    progress = VersionedTable(spark, f"{root}/progress")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        before = progress.read(progress.latest_version(below=batch_id))
+        seen_before = before.first()["max_seen"] if before is not None else None
+        newest = batch.agg(F.max("timecreated")).first()[0]
+        known = [v for v in (seen_before, newest) if v is not None]
+        seen = max(known) if known else None
         previous = table.read(table.latest_version(below=batch_id))
-        touched = _merge_session_batch(previous, batch, gap)
-        table.upsert(touched, SESSION_KEYS, batch_id)
+        if newest is not None:
+            table.upsert(_merge_session_batch(previous, batch, gap), SESSION_KEYS, batch_id)
+        elif previous is not None:
+            table.write(previous, batch_id)
+        progress.write(spark.createDataFrame([(seen,)], "max_seen long"), batch_id)
+        if seen is None:
+            return
+        horizon = seen - LATENESS_SECONDS - gap
+        closed = table.read(batch_id).where(F.col("_end") < horizon)
+        if seen_before is not None:
+            closed = closed.where(F.col("_end") >= seen_before - LATENESS_SECONDS - gap)
+        (closed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+         .parquet(f"{root}/{CLOSED_SESSIONS}"))
     _run(events, handle, checkpoint)
     return table
 

@@ -3,6 +3,7 @@ files, out of id order, with repeated rows, and across a stop and restart."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -112,3 +113,20 @@ def test_sessions_stream_matches_batch_after_restart(spark, log_stream_folder, t
     stage(spark, paths[3:], folder, LOG)
     result = jobs.run_user_sessions_stream(spark, folder, target, checkpoint)
     assert rows_of_spark(result) == rows_of_spark(user_sessions(log))
+
+
+def test_closed_sessions_are_emitted_once_and_final(spark, log_stream_folder, tmp_path):
+    from learnlytics.plans.logs import user_sessions
+    log, paths, folder = log_stream_folder
+    target, checkpoint = str(tmp_path / "sess"), str(tmp_path / "sess-cp")
+    stage(spark, paths[:4], folder, LOG)
+    jobs.run_user_sessions_stream(spark, folder, target, checkpoint)
+    stage(spark, paths[4:], folder, LOG)
+    jobs.run_user_sessions_stream(spark, folder, target, checkpoint)
+    closed = spark.read.parquet(os.path.join(target, "closed_sessions")).drop("batch")
+    keys = [(r.userid, r._start) for r in closed.collect()]
+    assert keys and len(keys) == len(set(keys))
+    epoch = dt.datetime(1970, 1, 1)
+    final = {(r.userid, int((r.session_start - epoch).total_seconds())): r.events
+             for r in user_sessions(log).collect()}
+    assert all(final.get((r.userid, r._start)) == r.events for r in closed.collect())

@@ -74,11 +74,15 @@ def weighted_course_rank(edges: DataFrame, damping: float = 0.85, tolerance: flo
     raise RuntimeError(f"rank did not converge in {max_rounds} rounds")
 
 
-def co_enrolled_course_counts(edges: DataFrame) -> DataFrame:
-    """``(courseid, neighbours)``: courses sharing at least one user, estimated by
-    merging per-user HyperLogLog sketches of course ids (exact while a sketch
-    holds few values)."""
-    sketches = edges.groupBy("userid").agg(F.hll_sketch_agg("courseid", 12).alias("_sk"))
+def co_enrolled_course_counts(edges: DataFrame, lg_config_k: int = 21) -> DataFrame:
+    """``(courseid, neighbours)``: courses sharing at least one user, counted by
+    merging per-user HyperLogLog sketches of course ids.
+
+    Sketches hold exact value sets until they reach about ``2**(lg_config_k - 3)``
+    distinct courses, and estimate within ``1.04 / sqrt(2**lg_config_k)`` beyond;
+    each user's sketch is as small as their course list.
+    """
+    sketches = edges.groupBy("userid").agg(F.hll_sketch_agg("courseid", lg_config_k).alias("_sk"))
     merged = (edges.join(sketches, "userid").groupBy("courseid")
               .agg(F.hll_union_agg("_sk").alias("_u")))
     return merged.select("courseid", (F.hll_sketch_estimate("_u") - F.lit(1)).alias("neighbours"))

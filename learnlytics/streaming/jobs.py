@@ -183,24 +183,12 @@ def _add_counters(old: DataFrame | None, new: DataFrame) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in ("total_users", "reads_sum", "reads_n", "writes_sum", "writes_n")]))
 
 
-def stream_course_activity(spark: SparkSession, stats_stream: DataFrame, root: str, checkpoint: str,
-                           as_of: str | dt.date = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> VersionedTable:
-    """Keep per-group counters of the course activity report current.
-
-    Each batch's rows are totalled per group and added to the stored counters
-    of the groups they touch; sums and counts are additive, so backfilled rows
-    for old periods simply update their group.
-    """
-    cutoff = lookback_cutoff(as_of, days)
-    table = VersionedTable(spark, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_activity_deltas(batch, cutoff), ACTIVITY_KEYS, batch_id, combine=_add_counters)
-    _run(stats_stream, handle, checkpoint)
-    return table
+COUNTER_COLUMNS = ["total_users", "reads_sum", "reads_n", "writes_sum", "writes_n"]
 
 
-def activity_report_from_counters(counters: DataFrame, dimension: DataFrame) -> DataFrame:
+def report_rows(counters: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Counters with the report's columns: course names attached, and NULL sums
+    where every summed value was NULL."""
     names = course_names(dimension)
     joined = counters.join(names, counters["courseid"] == names["id"], "left")
     return joined.select(
@@ -208,7 +196,38 @@ def activity_report_from_counters(counters: DataFrame, dimension: DataFrame) ->
         F.col("total_users").cast("long").alias("total_users"),
         F.when(F.col("reads_n") > 0, F.col("reads_sum")).cast("long").alias("statsreads"),
         F.when(F.col("writes_n") > 0, F.col("writes_sum")).cast("long").alias("statswrites"),
-        "type_stat", names["id"], "course_name", "principal_category", "main_category")
+        "type_stat", names["id"], "course_name", "principal_category", "main_category",
+        counters["timeend"].alias("timeend_epoch"), *[counters[c] for c in COUNTER_COLUMNS if c != "total_users"])
+
+
+def stream_course_activity(spark: SparkSession, stats_stream: DataFrame, dimension: DataFrame,
+                           root: str, checkpoint: str, as_of: str | dt.date = DEFAULT_AS_OF,
+                           days: int = DEFAULT_DAYS) -> VersionedTable:
+    """Keep the published course activity report current.
+
+    Each batch's counter rows are totalled per group and added to the stored
+    counters of the groups they touch; sums and counts are additive, so
+    backfilled rows for old periods simply update their group. Changed groups
+    are upserted with their course names, and the hidden counters needed to add
+    the next batch, into a versioned table keyed by grain, course, period end
+    and statistic type.
+    """
+    cutoff = lookback_cutoff(as_of, days)
+    table = VersionedTable(spark, root)
+
+    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        if old is not None:
+            old = old.select("type_stat", "courseid", F.col("timeend_epoch").alias("timeend"), "stattype",
+                             *COUNTER_COLUMNS)
+        return report_rows(_add_counters(old, new), dimension)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        deltas = _activity_deltas(batch, cutoff)
+        keyed = deltas.withColumn("timeend_epoch", F.col("timeend"))
+        table.upsert(keyed, ["type_stat", "courseid", "timeend_epoch", "stattype"], batch_id,
+                     combine=lambda old, new: combine(old, new.drop("timeend_epoch")))
+    _run(stats_stream, handle, checkpoint)
+    return table
 
 
 def run_course_activity_incremental(spark: SparkSession, source: str, target: str | None = None,
@@ -220,15 +239,16 @@ def run_course_activity_incremental(spark: SparkSession, source: str, target: st
         "type_stat", F.lit("monthly"))
     weekly = read_table_stream(spark, source, "mdl_stats_user_weekly", files_per_batch).withColumn(
         "type_stat", F.lit("weekly"))
-    table = stream_course_activity(spark, monthly.unionByName(weekly), target, checkpoint, as_of, days)
     dimension = course_dimension(read_table(spark, source, "mdl_course"),
                                  read_table(spark, source, "mdl_course_categories"), 2)
-    counters = table.read()
-    if counters is None:
-        counters = spark.createDataFrame([], "type_stat string, courseid long, timeend long, stattype string, "
-                                             "total_users long, reads_sum long, reads_n long, "
-                                             "writes_sum long, writes_n long")
-    return activity_report_from_counters(counters, dimension)
+    table = stream_course_activity(spark, monthly.unionByName(weekly), dimension, target, checkpoint, as_of, days)
+    report = table.read()
+    if report is None:
+        report = report_rows(spark.createDataFrame(
+            [], "type_stat string, courseid long, timeend long, stattype string, total_users long, "
+                "reads_sum long, reads_n long, writes_sum long, writes_n long"), dimension)
+    return report.select("courseid", "timeend", "stattype", "total_users", "statsreads", "statswrites",
+                         "type_stat", "id", "course_name", "principal_category", "main_category")
 
 
 # -- user sessions -------------------------------------------------------------

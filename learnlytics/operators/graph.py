@@ -1,10 +1,8 @@
-"""Graph algorithms over the user-course enrolment graph, without course pairs.
+"""Graph algorithms: connected components, and PageRank over the user-course graph.
 
-Both algorithms work on the bipartite edge list ``(userid, courseid)`` and
+The course algorithms work on the bipartite edge list ``(userid, courseid)`` and
 never build the course-course graph: a user enrolled in ``k`` courses would add
-``k * k`` pairs, so one prolific user would dominate the job. Each round is a
-pair of joins and aggregations over the edge list; state is checkpointed
-every few rounds so lineage stays short.
+``k * k`` pairs, so one prolific user would dominate the job.
 """
 
 from __future__ import annotations
@@ -13,24 +11,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_courses(edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 1) -> DataFrame:
+def _link_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """Move each node's neighbours to its smallest neighbour (or itself, if smaller)."""
+    smallest = edges.groupBy("node").agg(F.min("other").alias("least")).withColumn(
+        "least", F.least("least", "node"))
+    moved = edges.join(smallest, "node")
+    if larger_only:
+        moved = moved.where("other > node")
+    links = moved.select(F.col("other").alias("node"), F.col("least").alias("other"))
+    if not larger_only:
+        links = links.union(smallest.select("node", "least"))
+    return links.where("node != other").distinct()
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node of ``links``: the smallest node it reaches.
+
+    Alternates two steps until nothing changes: every node hands its larger neighbours
+    to its smallest one, then its smaller neighbours. Rounds grow with the logarithm
+    of the longest path, and the edge list never grows. Nodes linked only to themselves
+    and null nodes are left out.
+    """
+    edges = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct().checkpoint())
+    state = None
+    while True:
+        both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        edges = _link_to_smallest(_link_to_smallest(both, larger_only=True), larger_only=False).checkpoint()
+        after = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if after == state:
+            break
+        state = after
+    roots = edges.select(F.col("other").alias("node"), "other").distinct()
+    return edges.union(roots).select("node", F.col("other").alias("component"))
+
+
+def connected_courses(edges: DataFrame) -> DataFrame:
     """``(courseid, component)``: the smallest course id connected through shared users.
 
-    Labels start as each course's own id and flow course -> user -> course as
-    minima until no label changes.
+    Each user's courses are linked to the user's smallest course, which connects the
+    same courses as all their pairs would.
     """
-    labels = edges.select("courseid").distinct().withColumn("label", F.col("courseid")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        by_user = edges.join(labels, "courseid").groupBy("userid").agg(F.min("label").alias("label"))
-        fresh = edges.join(by_user, "userid").groupBy("courseid").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            fresh = fresh.checkpoint(eager=True)
-        changed = (fresh.join(labels.withColumnRenamed("label", "_old"), "courseid")
-                   .where(F.col("label") != F.col("_old")))
-        labels = fresh
-        if changed.isEmpty():
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    hubs = edges.groupBy("userid").agg(F.min("courseid").alias("hub"))
+    found = connected_components(edges.join(hubs, "userid"), "courseid", "hub")
+    return (edges.select("courseid").distinct()
+            .join(found.withColumnRenamed("node", "courseid"), "courseid", "left")
+            .select("courseid", F.coalesce("component", "courseid").alias("component")))
 
 
 def weighted_course_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 8 << 20
@@ -30,6 +30,16 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A 64-bit key of a row's id and text, for rows whose ids may repeat."""
+    return F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
+
+
+def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_key` is in the column ``row_key`` of ``keys``."""
+    return docs.join(keys.select("row_key"), row_key(id_col, text_col) == F.col("row_key"), "left_semi")
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, under fixed names, whatever else the table holds."""
     ship_package(docs.sparkSession)

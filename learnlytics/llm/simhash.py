@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.batches import encoded, id_and_text, ship_package, text_slices, words
+from learnlytics.llm.batches import encoded, id_and_text, keep_rows, row_key, ship_package, text_slices, words
 from learnlytics.operators.graph import connected_components
 from learnlytics.session import shared_dir
 from learnlytics.sources.tables import read_table
@@ -139,13 +139,15 @@ def _chain_bits(chain: Column, length: int, segments: int) -> Column:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     segments: int = SEGMENTS) -> DataFrame:
-    """doc_id, fingerprint and component_id (the smallest id that links reach) of every row.
+    """doc_id, row_key, fingerprint and component_id (the smallest id that links reach)
+    of every row.
 
     Null and empty texts have fingerprint 0 and are linked like any other; repeated
     rows share a component. No rows give no rows.
     """
     shared_dir(docs.sparkSession)
-    prints = with_fingerprints(id_and_text(docs, id_col, text_col), shingle_words).checkpoint()
+    texts = id_and_text(docs, id_col, text_col).withColumn("row_key", row_key())
+    prints = with_fingerprints(texts, shingle_words).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     links = near_links(distinct.select("fingerprint"), max_bits, segments)
     components = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), "component")
@@ -153,10 +155,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(labels, "fingerprint").select("doc_id", "row_key", "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One row of every component: that with the smallest id, or of repeated rows any."""
+    found = near_duplicates(docs, id_col, text_col, **options)
+    first = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    return keep_rows(docs, first.select("first.row_key"), id_col, text_col).dropDuplicates([id_col, text_col])
 
 
 def run_simhash_components(spark: SparkSession, source: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and its near-duplicate component."""
     found = near_duplicates(read_table(spark, source, "documents"))
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return found.drop("row_key").withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.batches import encoded, ship_package, text_slices
+from learnlytics.llm.batches import encoded, row_key, ship_package, text_slices
 from learnlytics.llm.lookup import LookupTable, write_lookup
 from learnlytics.session import shared_dir
 from learnlytics.sources.tables import read_table
@@ -124,7 +124,7 @@ def _with_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ship_package(docs.sparkSession)
     text = F.col(text_col).cast("string")
     others = [c for c in docs.columns if c != text_col]
-    return docs.select(F.xxhash64(F.col(id_col), text).alias("doc"), text.alias("text"),
+    return docs.select(row_key(id_col, text_col).alias("doc"), text.alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in others]).alias("rest"))
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.llm.batches import encoded, ship_package, text_slices, words
@@ -57,24 +57,23 @@ def ngram_counts(texts: DataFrame, order: int = ORDER, lower: bool = True) -> Da
     return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def discounts(level: DataFrame) -> tuple[float, float, float]:
-    """The discounts of n-grams seen once, twice and more often, from how many n-grams
-    are seen one to four times."""
-    t = level.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in range(1, 5)]).first()
-    if not all(t):
+def discounts(seen: tuple[int, int, int, int]) -> tuple[float, float, float]:
+    """What n-grams seen once, twice and more often give up, from how many n-grams are
+    seen one to four times."""
+    if not all(seen):
         return DISCOUNTS
-    y = t[0] / (t[0] + 2 * t[1])
-    return tuple(min(max(i - (i + 1) * y * t[i] / t[i - 1], 0.0), float(i)) for i in (1, 2, 3))
-
-
-def order_key(order: int, gram: Column) -> Column:
-    return gram.bitwiseOR(F.lit(order << 56))
+    y = seen[0] / (seen[0] + 2 * seen[1])
+    return tuple(min(max(i - (i + 1) * y * seen[i] / seen[i - 1], 0.0), float(i)) for i in (1, 2, 3))
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``grams`` holds the log10 probability of each n-gram's last byte after the others,
-    ``contexts`` the log10 weight that a context leaves to the next shorter one."""
+    """Sorted tables of all n-grams of 1 to ``order`` bytes and of their contexts.
+
+    ``grams`` holds each n-gram's discounted share of its context's count, ``contexts``
+    the share that is left to the next shorter n-gram. Keys have the n-gram's length in
+    their highest byte.
+    """
 
     order: int
     lower: bool
@@ -85,55 +84,49 @@ class NgramModel:
         """The log10 probability of each text, and the number of bytes it is taken over."""
         every, sizes = packed_ngrams(texts, self.order, self.lower)
         grams, place = np.unique(every, return_inverse=True)
-        logs = np.zeros(len(grams))
-        left = np.arange(len(grams))
-        for order in range(self.order, 0, -1):
-            part = grams[left] & ((1 << 8 * order) - 1)
-            found, log = self.grams.values(part | (order << 56), "log")
-            logs[left] += log
-            left, part = left[~found], part[~found]
-            logs[left] += self.contexts.values((part >> 8) | (order << 56), "log")[1]
-        logs[left] -= np.log10(256)
+        probability = np.full(len(grams), 1 / 256)
+        for size in range(1, self.order + 1):
+            part = grams & ((1 << 8 * size) - 1)
+            share = self.grams.values(part | (size << 56), "share")[1]
+            known, rest = self.contexts.values((part >> 8) | (size << 56), "rest")
+            probability = np.where(known, share + rest * probability, probability)
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-        return np.add.reduceat(logs[place], starts), sizes
+        return np.add.reduceat(np.log10(probability)[place], starts), sizes
 
 
 def train(texts: DataFrame, order: int = ORDER, lower: bool = True) -> NgramModel:
     """Fit the model to the column ``text`` of all rows. Without rows every byte is
-    equally likely."""
+    equally likely.
+
+    The longest n-grams count as often as they occur, shorter ones as often as they
+    follow different bytes.
+    """
     if not 1 <= order <= 6:
         raise ValueError("an n-gram has 1 to 6 bytes")
     shared_dir(texts.sparkSession)
     ship_package(texts.sparkSession)
-    levels = {order: ngram_counts(texts, order, lower).checkpoint()}
-    for lesser in range(order - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * lesser) - 1))
-        levels[lesser] = levels[lesser + 1].groupBy(suffix.alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-
-    grams, contexts, shorter = [], [], None
-    for size in range(1, order + 1):
-        level = levels[size]
-        one, two, more = discounts(level)
-        cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        level = level.withColumn("context", F.shiftright("gram", 8)).withColumn("cut", cut)
-        context = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("rest"))
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))
-        seen = level.join(context, "context").withColumn("suffix", suffix)
-        if shorter is None:
-            below = F.lit(1 / 256)
-        else:
-            seen = seen.join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
-            below = F.col("below")
-        shorter = seen.select("gram", ((F.col("n") - F.col("cut")) / F.col("total")
-                                       + F.col("rest") * below).alias("p")).checkpoint()
-        grams.append(shorter.select(order_key(size, F.col("gram")).alias("key"), F.log10("p").alias("log")))
-        contexts.append(context.where("rest > 0").select(
-            order_key(size, F.col("context")).alias("key"), F.log10("rest").alias("log")))
-
-    def stored(parts: list[DataFrame], name: str) -> LookupTable:
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.union(part)
-        return write_lookup(rows.checkpoint(), name, {"log": "<f4"})
-
-    return NgramModel(order, lower, stored(grams, "ngrams"), stored(contexts, "ngram-contexts"))
+    level = ngram_counts(texts, order, lower).checkpoint()
+    levels = level.withColumn("size", F.lit(order))
+    for size in range(order - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
+        level = level.groupBy(shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        levels = levels.union(level.withColumn("size", F.lit(size)))
+    levels = levels.checkpoint()
+
+    seen = {row.size: row[1:] for row in levels.groupBy("size").agg(
+        *[F.count(F.when(F.col("n") == i, 1)) for i in range(1, 5)]).collect()}
+    cut = F.lit(0.0)
+    for size, counts in seen.items():
+        one, two, more = discounts(counts)
+        cut = F.when(F.col("size") == size, F.when(F.col("n") == 1, one).when(F.col("n") == 2, two)
+                     .otherwise(more)).otherwise(cut)
+    length = F.shiftleft(F.col("size").cast("long"), 56)
+    levels = levels.select(F.col("gram").bitwiseOR(length).alias("key"), "n", cut.alias("cut"),
+                           F.shiftright("gram", 8).bitwiseOR(length).alias("context"))
+    contexts = (levels.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("rest"))
+                .checkpoint())
+    shares = levels.join(contexts, "context").select(
+        "key", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share")).checkpoint()
+    return NgramModel(order, lower, write_lookup(shares, "ngrams", {"share": "<f8"}),
+                      write_lookup(contexts.select(F.col("context").alias("key"), "rest"), "ngram-contexts",
+                                   {"rest": "<f8"}))

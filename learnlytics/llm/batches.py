@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 8 << 20
+SCORED_BYTES = 2 << 20  # where several numbers are held for every byte
 _shipped_to: set[str] = set()
 
 

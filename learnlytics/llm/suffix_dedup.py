@@ -190,9 +190,10 @@ def _edge_suffixes(texts: DataFrame, contexts: DataFrame, length: int) -> tuple[
 def _sorted_repeats(suffixes: DataFrame, total: int) -> DataFrame:
     """The suffixes (doc, start) whose first bytes equal a neighbour's in sorted order."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
             return
+        rows = pa.Table.from_batches(batches)
         lead, rest, doc, start = (rows.column(c).to_numpy() for c in ("lead", "rest", "doc", "start"))
         order = multikey_order([lead, rest])
         lead, rest, doc, start = lead[order], rest[order], doc[order], start[order]

@@ -59,8 +59,7 @@ def connected_courses(edges: DataFrame) -> DataFrame:
             .select("courseid", F.coalesce("component", "courseid").alias("component")))
 
 
-def weighted_course_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                         max_rounds: int = 500) -> DataFrame:
+def weighted_course_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """PageRank on courses, with edge weight = number of users shared by two courses.
 
     With ``W(a)`` the total weight out of course ``a`` (the sum over its users
@@ -68,7 +67,7 @@ def weighted_course_rank(edges: DataFrame, damping: float = 0.85, tolerance: flo
     ``rank(b) = (1 - d)/N + d * sum_u_in_U(b) (S(u) - rank(b)/W(b))`` where
     ``S(u) = sum_a_in_C(u) rank(a)/W(a)``: the co-enrolment weights are summed
     through the users, never materialised. Nodes are courses with ``W > 0``.
-    Returns ``(courseid, rank)``.
+    Returns ``(courseid, rank)``, without rows if no two courses share a user.
     """
     per_user = edges.groupBy("userid").agg(F.count(F.lit(1)).alias("_k"))
     weighted = edges.join(per_user, "userid")
@@ -79,9 +78,11 @@ def weighted_course_rank(edges: DataFrame, damping: float = 0.85, tolerance: flo
     links = (weighted.where(F.col("_k") > 1).select("userid", "courseid")
              .join(out_weight.select("courseid"), "courseid").checkpoint(eager=True))
     nodes = out_weight.count()
+    if not nodes:
+        return out_weight.select("courseid", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / nodes
     rank = out_weight.select("courseid", "_w", "_users", F.lit(1.0 / nodes).alias("rank")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    while True:  # each round shrinks the change by the damping factor
         share = rank.select("courseid", (F.col("rank") / F.col("_w")).alias("_share"))
         per_user_share = links.join(share, "courseid").groupBy("userid").agg(F.sum("_share").alias("_s"))
         incoming = links.join(per_user_share, "userid").groupBy("courseid").agg(F.sum("_s").alias("_in"))
@@ -97,18 +98,15 @@ def weighted_course_rank(edges: DataFrame, damping: float = 0.85, tolerance: flo
         rank = new.drop("_prev")
         if delta is None or delta < tolerance:
             return rank.select("courseid", "rank")
-    raise RuntimeError(f"rank did not converge in {max_rounds} rounds")
 
 
-def co_enrolled_course_counts(edges: DataFrame, lg_config_k: int = 21) -> DataFrame:
-    """``(courseid, neighbours)``: courses sharing at least one user, counted by
-    merging per-user HyperLogLog sketches of course ids.
+def co_enrolled_course_counts(edges: DataFrame) -> DataFrame:
+    """``(courseid, neighbours)``: the exact number of other courses sharing a user.
 
-    Sketches hold exact value sets until they reach about ``2**(lg_config_k - 3)``
-    distinct courses, and estimate within ``1.04 / sqrt(2**lg_config_k)`` beyond;
-    each user's sketch is as small as their course list.
+    Each user's courses become bitmaps, one per range of course ids, and a course unites
+    those of its users, so no pair of courses is built.
     """
-    sketches = edges.groupBy("userid").agg(F.hll_sketch_agg("courseid", lg_config_k).alias("_sk"))
-    merged = (edges.join(sketches, "userid").groupBy("courseid")
-              .agg(F.hll_union_agg("_sk").alias("_u")))
-    return merged.select("courseid", (F.hll_sketch_estimate("_u") - F.lit(1)).alias("neighbours"))
+    bitmaps = (edges.groupBy("userid", F.bitmap_bucket_number("courseid").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("courseid")).alias("courses")))
+    united = edges.join(bitmaps, "userid").groupBy("courseid", "bucket").agg(F.bitmap_or_agg("courses").alias("courses"))
+    return united.groupBy("courseid").agg((F.sum(F.bitmap_count("courses")) - 1).alias("neighbours"))

@@ -7,6 +7,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from learnlytics.operators.graph import co_enrolled_course_counts, connected_courses, weighted_course_rank
 
 
@@ -96,3 +98,21 @@ def test_similar_users_recall_and_precision(spark):
     high = [p for p, j in truth.items() if j >= 0.8]
     assert high and sum(p in got for p in high) >= 0.9 * len(high)
     assert all(truth[p] >= 0.6 and abs(truth[p] - j) < 1e-12 for p, j in got.items())
+
+
+def test_a_long_chain_of_courses_is_one_component(spark):
+    edges = spark.createDataFrame([(u, c) for u in range(300) for c in (u, u + 1)], "userid long, courseid long")
+    assert {r.component for r in connected_courses(edges).collect()} == {0}
+
+
+def test_graph_without_links(spark):
+    edges = spark.createDataFrame([(u, u) for u in range(5)], "userid long, courseid long")
+    assert weighted_course_rank(edges).count() == 0
+    assert {r.neighbours for r in co_enrolled_course_counts(edges).collect()} == {0}
+    assert {(r.courseid, r.component) for r in connected_courses(edges).collect()} == {(u, u) for u in range(5)}
+
+
+def test_neighbours_are_exact_for_many_courses(spark):
+    edges = spark.range(40_000).select(F.lit(1).alias("userid"), F.col("id").alias("courseid"))
+    counts = co_enrolled_course_counts(edges).groupBy("neighbours").count().collect()
+    assert [(r.neighbours, r["count"]) for r in counts] == [(39_999, 40_000)]

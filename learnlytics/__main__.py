@@ -1,6 +1,6 @@
 """Command line: publish the reports, land a snapshot, or profile the raw tables.
 
-    python -m learnlytics refresh  --source DIR --target DIR [--as-of 2024-09-30] [--tz UTC]
+    python -m learnlytics refresh  --source DIR --target DIR [--as-of DATE] [--tz UTC]
     python -m learnlytics snapshot --source DIR --target DIR
     python -m learnlytics profile  --source DIR --target DIR
 
@@ -11,6 +11,7 @@ through ``spark-submit`` and point both folders at shared storage.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from learnlytics.session import build_session
 
@@ -20,7 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["refresh", "snapshot", "profile"])
     parser.add_argument("--source", required=True)
     parser.add_argument("--target", required=True)
-    parser.add_argument("--as-of", default="2024-09-30")
+    parser.add_argument("--as-of", default=dt.date.today().isoformat(), help="last day of the reports; today by default")
     parser.add_argument("--days", type=int, default=180)
     parser.add_argument("--tz", default="UTC")
     parser.add_argument("--master", default=None)

@@ -115,7 +115,7 @@ def publish(df: DataFrame, target: str | JdbcTarget, table: str,
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported mode {mode!r}")
     if isinstance(target, JdbcTarget):
-        writer = (df.coalesce(target.max_connections).write.format("jdbc")
+        writer = (df.repartition(target.max_connections).write.format("jdbc")
                   .option("url", target.url).option("dbtable", target.qualified(table))
                   .option("batchsize", target.batchsize).option("truncate", "false"))
         for key, value in target.properties.items():

@@ -19,8 +19,11 @@ from learnlytics.sources.streams import read_table_stream
 from learnlytics.sources.tables import read_table
 
 LOG = "mdl_logstore_standard_log"
-# How late an event may arrive (behind the newest event seen) and still count.
-LATENESS = "8 days"
+# How late an event may arrive (behind the newest event seen) and still count. Spark also
+# drops what lies right at a watermark, so the bound of eight days gets a second more, and
+# day starts, which lie up to a day before their events, a whole day.
+LATENESS = "8 days 1 second"
+DAY_LATENESS = "9 days"
 LANDED_TABLE = "log"
 QUARANTINE_TABLE = "log_quarantine"
 ID_BLOCK = 1_000_000
@@ -136,7 +139,7 @@ def daily_events_stream(log_stream: DataFrame) -> DataFrame:
 def daily_users_stream(log_stream: DataFrame) -> DataFrame:
     days = (log_stream.where(F.col("userid") != 0)
             .withColumn("_day", F.timestamp_seconds(F.floor(F.col("timecreated") / 86400) * 86400))
-            .withWatermark("_day", LATENESS).dropDuplicates(["userid", "_day"]))
+            .withWatermark("_day", DAY_LATENESS).dropDuplicates(["userid", "_day"]))
     return (days.groupBy("_day").agg(F.count(F.lit(1)).alias("users"))
             .select(F.to_date(epoch_to_timestamp(F.unix_seconds("_day"))).alias("day"), "users"))
 
@@ -274,7 +277,7 @@ def _merge_session_batch(previous: DataFrame | None, events: DataFrame, gap: int
     return totals.join(courses, ["userid", "_session"], "left").drop("_session")
 
 
-LATENESS_SECONDS = 8 * 86400
+LATENESS_SECONDS = 8 * 86400 + 1
 CLOSED_SESSIONS = "closed_sessions"
 
 

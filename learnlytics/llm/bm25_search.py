@@ -84,7 +84,7 @@ class Shard:
         entries, owner = expand(self.entry[at], self.entry[at + 1])
         blocks = self.block[entries]
         bound = np.bincount(blocks, self.best[entries] * weights[owner], -(-self.n_docs // BLOCK_DOCS))
-        bound *= 1 + 1e-9
+        bound = bound * (1 + 1e-9)  # numpy counts in integers where a shard has none of the terms
         scores = np.zeros(self.n_docs)
         open_blocks = bound > 0
         if open_blocks.sum() > FIRST_BLOCKS:

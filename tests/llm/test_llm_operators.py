@@ -234,3 +234,9 @@ def test_pieces_match_the_library(docs, empty):
     rows = pieces.encode_texts(docs, file).collect()
     assert all(r.restored and r.ids == library.encode(texts()[r.doc_id] or "") for r in rows)
     assert pieces.encode_texts(empty, file).count() == 0
+
+
+def test_search_in_shards_without_the_words(spark):
+    from learnlytics.llm.bm25_search import search
+    docs = spark.createDataFrame([(1, "alpha"), (2, "beta")], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert {(r.query_id, r["rank"], r.doc_id) for r in search(docs, docs).collect()} == {(1, 1, 1), (2, 1, 2)}

@@ -29,6 +29,8 @@ CONFERENCE_COMPONENT = "mod_bigbluebuttonbn"
 JOIN_ACTION = "joined"
 LEAVE_ACTION = "left"
 CONFERENCE_TABLE = "conference_events"
+# The merged table has a key, which the published report lacks, so it stands beside it.
+MERGED_TABLE = "conference_events_by_id"
 LOG = "mdl_logstore_standard_log"
 
 
@@ -65,44 +67,43 @@ def keyed_conference_events(log: DataFrame) -> DataFrame:
 
 # Width of the id ranges the merged conference table is partitioned by.
 ID_BLOCK = 1_000_000
-# Above this many touched id blocks a merge compares with the whole table.
-MAX_PRUNED_BLOCKS = 10_000
 
 
 def merge_conference_events(spark: SparkSession, log: DataFrame, target: str | JdbcTarget,
-                            table: str = CONFERENCE_TABLE) -> int:
+                            table: str = MERGED_TABLE) -> int:
     """Upsert conference events into ``target.table`` by ``event_id``.
 
     Only ids the table lacks are appended, so merging the same rows again adds
-    nothing. A folder target is partitioned by ranges of ``ID_BLOCK`` ids, and
-    a merge reads back only the ranges its rows fall in. The new rows are
-    materialised in the shared checkpoint folder before the append, so the
-    write never reads the table it writes. Returns the number of rows added.
+    nothing. A folder target is partitioned by ranges of ``ID_BLOCK`` ids, and a merge
+    reads back only ranges between its smallest and its largest id. Returns the number
+    of rows added. A table without ``event_id``, such as the published report, is refused.
     """
     shared_dir(spark)
-    incoming = keyed_conference_events(log)
+    fresh = keyed_conference_events(log)
     folder = not isinstance(target, JdbcTarget)
+    keys = ["event_id"]
     if folder:
-        incoming = incoming.withColumn("id_block", F.floor(F.col("event_id") / F.lit(ID_BLOCK)))
-    incoming = incoming.checkpoint(eager=True)
+        keys = ["id_block", "event_id"]
+        fresh = fresh.withColumn("id_block", F.floor(F.col("event_id") / F.lit(ID_BLOCK)))
     if table_exists(spark, target, table):
         present = read_published(spark, target, table)
-        if folder:
-            blocks = incoming.select("id_block").distinct()
-            if blocks.count() <= MAX_PRUNED_BLOCKS:
-                present = present.where(F.col("id_block").isin([r[0] for r in blocks.collect()]))
-        incoming = incoming.join(present.select("event_id"), "event_id", "left_anti")
-    fresh = incoming.checkpoint(eager=True)
-    added = fresh.count()
+        if missing := set(keys) - set(present.columns):
+            raise ValueError(f"table {table} can't be merged into: it has no {', '.join(sorted(missing))}")
+        first, last = conference_rows(log).agg(F.min("id"), F.max("id")).first()
+        present = present.where(F.col("event_id").between(first, last))
+        if folder and first is not None:
+            present = present.where(F.col("id_block").between(first // ID_BLOCK, last // ID_BLOCK))
+        fresh = fresh.join(present.select(*keys), keys, "left_anti")
+    fresh = fresh.checkpoint()
     if folder:
         fresh.write.mode("append").partitionBy("id_block").parquet(target_path(target, table))
     else:
         publish(fresh, target, table, "append")
-    return added
+    return fresh.count()
 
 
 def read_merged_conference_events(spark: SparkSession, target: str | JdbcTarget,
-                                  table: str = CONFERENCE_TABLE) -> DataFrame:
+                                  table: str = MERGED_TABLE) -> DataFrame:
     """The merged conference table in its published columns."""
     return read_published(spark, target, table).drop("id_block")
 

@@ -1,75 +1,114 @@
-"""A keyed table kept as numbered, complete versions, for exactly-once upserts.
-
-Version ``n`` of the table lives in ``<root>/data/version=n``; ``<root>/commits``
-records the versions whose write finished. A streaming micro-batch ``b`` reads
-the newest finished version below ``b``, merges its rows and writes version
-``b``. Replaying batch ``b`` after a failure rewrites version ``b`` from the
-same input, so every batch takes effect exactly once. Writers materialise the
-merged rows in the shared checkpoint folder before writing, so a write never
-reads the folder it replaces.
+"""A keyed table kept in parts, for exactly-once updates by streaming micro-batches.
+
+Rows fall into parts by an expression over their key, such as the day. A version of the
+table is a list of folders, one for each part. Micro-batch ``b`` starts from the newest
+version below ``b``, writes the parts that it changes to new folders and commits version
+``b``, which names these folders and those of all other parts. The commit comes last and
+is a single file: a batch that failed before it left no trace, and one that is replayed
+after it changes nothing.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+PART = "_part"
+
+
+def replace_by(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """For :meth:`VersionedTable.merge`: changed rows take the place of those with their keys."""
+    def combine(old: DataFrame, changed: DataFrame) -> DataFrame:
+        same = functools.reduce(operator.and_, [old[k].eqNullSafe(changed[k]) for k in keys])
+        return old.join(changed, same, "left_anti").unionByName(changed)
+    return combine
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """``part`` gives the number of a row's part; without it the table is one part."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, part: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/commits"
-
-    @property
-    def _data(self) -> str:
-        return f"{self.root}/data"
+        self.schema = StructType.fromDDL(schema)
+        self.part = F.coalesce((F.lit(0) if part is None else part).cast("long"), F.lit(-1))
+        self._written: set[str] = set()
 
     def latest_version(self, below: int | None = None) -> int | None:
         try:
-            log = self.spark.read.parquet(self._log)
+            commits = self.spark.read.parquet(f"{self.root}/commits")
         except AnalysisException:
             return None
         if below is not None:
-            log = log.where(F.col("version") < below)
-        return log.agg(F.max("version")).first()[0]
+            commits = commits.where(F.col("version") < below)
+        return commits.agg(F.max("version")).first()[0]
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The rows of ``version`` (default: the newest finished one), or None."""
-        version = self.latest_version() if version is None else version
+    def has(self, version: int) -> bool:
+        return self.latest_version(below=version + 1) == version
+
+    def parts(self, version: int | None) -> dict[int, str]:
+        """The folder of each part of a version."""
         if version is None:
-            return None
-        return self.spark.read.parquet(self._data).where(F.col("version") == version).drop("version")
+            return {}
+        commits = self.spark.read.parquet(f"{self.root}/commits")
+        rows = commits.where((F.col("version") == version) & F.col("part").isNotNull()).collect()
+        return {row.part: row.folder for row in rows}
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/data/{f}" for f in folders])
 
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Write ``rows`` as ``version`` (replacing an unfinished or replayed copy)."""
-        staged = rows.checkpoint(eager=True)
-        (staged.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self._data))
-        (self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._log))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of ``version``, by default the newest; none before the first commit."""
+        version = self.latest_version() if version is None else version
+        return self._rows(list(self.parts(version).values()))
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Commit ``rows`` as the whole table."""
+        if not self.has(version):
+            self._commit(rows, {}, version)
 
-    def upsert(self, changed: DataFrame, keys: list[str], version: int, combine=None) -> None:
-        """Replace (or, with ``combine``, merge) the rows of ``changed`` by ``keys``.
+    def merge(self, changed: DataFrame, version: int,
+              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Change only the parts that ``changed`` has rows of.
 
-        ``combine(old, new)`` receives the previous rows of the changed keys and
-        the changed rows (both with the same columns) and returns the merged rows;
-        by default the changed rows simply replace the old ones.
+        ``combine(old, changed)`` gets all rows that these parts hold, and returns what
+        they hold from now on.
         """
-        previous = self.read(self.latest_version(below=version))
-        if previous is None:
-            merged = changed if combine is None else combine(None, changed)
-        else:
-            changed_keys = changed.select(*keys)
-            cond = None
-            for k in keys:
-                part = previous[k].eqNullSafe(changed_keys[k])
-                cond = part if cond is None else cond & part
-            keep = previous.join(changed_keys, cond, "left_anti")
-            touched = previous.join(changed_keys, cond, "left_semi")
-            updated = changed if combine is None else combine(touched, changed)
-            merged = keep.unionByName(updated)
-        self.write(merged, version)
+        if self.has(version):
+            return
+        parts = self.parts(self.latest_version(below=version))
+        touched = {row[0] for row in changed.select(self.part).distinct().collect()}
+        old = self._rows([folder for part, folder in parts.items() if part in touched])
+        self._commit(combine(old, changed), {p: f for p, f in parts.items() if p not in touched}, version)
+
+    def _commit(self, rows: DataFrame, others: dict[int, str], version: int) -> None:
+        folder = uuid.uuid4().hex
+        path = f"{self.root}/data/{folder}"
+        (rows.to(self.schema).withColumn(PART, self.part).hint("rebalance", PART)
+         .write.partitionBy(PART).parquet(path))
+        found = (self.spark.read.schema(StructType([*self.schema.fields]).add(PART, "long")).parquet(path)
+                 .select(PART).distinct().collect())
+        written = {row[0]: f"{folder}/{PART}={row[0]}" for row in found}
+        before = self.parts(self.latest_version(below=version))
+        named = [(version, None, None), *[(version, *item) for item in (others | written).items()]]
+        (self.spark.createDataFrame(named, "version long, part long, folder string").coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/commits"))
+        self._written |= set(written.values())
+        self._remove_unused({*before.values(), *others.values(), *written.values()})
+
+    def _remove_unused(self, needed: set[str]) -> None:
+        """Remove folders that this object wrote and that neither the newest version nor
+        the one before it names."""
+        for folder in self._written - needed:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/data/{folder}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written &= needed

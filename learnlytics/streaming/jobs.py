@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.functions.time import epoch_to_timestamp, lookback_cutoff
+from learnlytics.operators.events import merge_intervals
 from learnlytics.plans.activity import DEFAULT_AS_OF, DEFAULT_DAYS, course_names
 from learnlytics.plans.conference import merge_conference_events, read_merged_conference_events
 from learnlytics.plans.courses import course_dimension
 from learnlytics.session import scratch_path, shared_dir
 from learnlytics.sinks.publish import read_published, table_exists
-from learnlytics.sinks.versioned import VersionedTable
+from learnlytics.sinks.versioned import VersionedTable, replace_by
 from learnlytics.sources.streams import read_table_stream
 from learnlytics.sources.tables import read_table
 
@@ -38,7 +39,16 @@ def _folders(spark: SparkSession, name: str, target: str | None, checkpoint: str
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
+    """Give every micro-batch of the input that is there now to ``handler``, which may
+    read it several times."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -72,7 +82,7 @@ def stream_log_ingest(spark: SparkSession, log_stream: DataFrame, target: str, c
     Rows without an id or time go to the quarantine table (one partition per
     batch, rewritten when a batch is replayed). Valid rows are de-duplicated
     within the batch and against the landed table, which is partitioned by
-    blocks of ids so that only the blocks a batch touches are read.
+    blocks of ids so that only blocks between the batch's smallest and largest id are read.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("id").isNull() | F.col("timecreated").isNull())
@@ -81,13 +91,10 @@ def stream_log_ingest(spark: SparkSession, log_stream: DataFrame, target: str, c
          .parquet(f"{target}/{QUARANTINE_TABLE}"))
         good = (batch.where(F.col("id").isNotNull() & F.col("timecreated").isNotNull())
                 .dropDuplicates(["id"]).withColumn("id_block", F.floor(F.col("id") / ID_BLOCK)))
-        good = good.checkpoint(eager=True)
-        blocks = [r[0] for r in good.select("id_block").distinct().collect()]
-        if not blocks:
-            return
         if table_exists(spark, target, LANDED_TABLE):
+            first, last = good.agg(F.min("id_block"), F.max("id_block")).first()
             present = (read_published(spark, target, LANDED_TABLE)
-                       .where(F.col("id_block").isin(blocks)).select("id_block", "id"))
+                       .where(F.col("id_block").between(first, last)).select("id_block", "id"))
             good = good.join(present, ["id_block", "id"], "left_anti")
         good.write.mode("append").partitionBy("id_block").parquet(f"{target}/{LANDED_TABLE}")
     _run(log_stream, handle, checkpoint)
@@ -103,12 +110,12 @@ def run_log_stream_ingest(spark: SparkSession, source: str, target: str | None =
 
 # -- keyed counts --------------------------------------------------------------
 
-def _upsert_into(spark: SparkSession, root: str, keys: list[str]):
-    table = VersionedTable(spark, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, keys, batch_id)
-    return table, handle
+def _keep_counts(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, schema: str,
+                 keys: list[str], part: Column) -> DataFrame:
+    """Keep the newest count of every key in a table under ``root``, and return its rows."""
+    table = VersionedTable(spark, root, schema, part)
+    _run(stream, lambda batch, batch_id: table.merge(batch, batch_id, replace_by(keys)), checkpoint, mode="update")
+    return table.read()
 
 
 def hourly_counts_stream(log_stream: DataFrame) -> DataFrame:
@@ -124,10 +131,9 @@ def hourly_counts_stream(log_stream: DataFrame) -> DataFrame:
 def run_log_stream_hourly_counts(spark: SparkSession, source: str, target: str | None = None,
                                  checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
     target, checkpoint = _folders(spark, "hourly-counts", target, checkpoint)
-    table, handle = _upsert_into(spark, target, ["window_start", "component"])
-    _run(hourly_counts_stream(read_table_stream(spark, source, LOG, files_per_batch)), handle,
-         checkpoint, mode="update")
-    return table.read()
+    return _keep_counts(spark, hourly_counts_stream(read_table_stream(spark, source, LOG, files_per_batch)),
+                        target, checkpoint, "window_start timestamp_ntz, component string, events long",
+                        ["window_start", "component"], F.unix_date(F.to_date("window_start")))
 
 
 def daily_events_stream(log_stream: DataFrame) -> DataFrame:
@@ -149,16 +155,11 @@ def run_daily_active_users_stream(spark: SparkSession, source: str, target: str
     """Daily distinct known users and events, kept by two streaming aggregations
     (events de-duplicated by id, users by user and day) and joined on day."""
     target, checkpoint = _folders(spark, "daily-active", target, checkpoint)
-    events_table, on_events = _upsert_into(spark, f"{target}/events", ["day"])
-    users_table, on_users = _upsert_into(spark, f"{target}/users", ["day"])
-    _run(daily_events_stream(read_table_stream(spark, source, LOG, files_per_batch)), on_events,
-         f"{checkpoint}/events", mode="update")
-    _run(daily_users_stream(read_table_stream(spark, source, LOG, files_per_batch)), on_users,
-         f"{checkpoint}/users", mode="update")
-    events = events_table.read()
-    users = users_table.read()
-    if users is None:
-        users = spark.createDataFrame([], "day date, users bigint")
+    month = F.unix_date(F.trunc("day", "month"))
+    events = _keep_counts(spark, daily_events_stream(read_table_stream(spark, source, LOG, files_per_batch)),
+                          f"{target}/events", f"{checkpoint}/events", "day date, events long", ["day"], month)
+    users = _keep_counts(spark, daily_users_stream(read_table_stream(spark, source, LOG, files_per_batch)),
+                         f"{target}/users", f"{checkpoint}/users", "day date, users long", ["day"], month)
     return (events.join(users, "day", "left")
             .select("day", F.coalesce("users", F.lit(0)).cast("long").alias("users"), "events"))
 
@@ -166,6 +167,9 @@ def run_daily_active_users_stream(spark: SparkSession, source: str, target: str
 # -- course activity, incrementally --------------------------------------------
 
 ACTIVITY_KEYS = ["type_stat", "courseid", "timeend", "stattype"]
+COUNTER_COLUMNS = ["total_users", "reads_sum", "reads_n", "writes_sum", "writes_n"]
+COUNTER_SCHEMA = ("type_stat string, courseid long, timeend long, stattype string, "
+                  + ", ".join(f"{c} long" for c in COUNTER_COLUMNS))
 
 
 def _activity_deltas(batch: DataFrame, cutoff: int) -> DataFrame:
@@ -178,58 +182,35 @@ def _activity_deltas(batch: DataFrame, cutoff: int) -> DataFrame:
                  F.count("statswrites").alias("writes_n")))
 
 
-def _add_counters(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    if old is None:
-        return new
-    both = old.unionByName(new)
-    return (both.groupBy(*ACTIVITY_KEYS)
-            .agg(*[F.sum(c).alias(c) for c in ("total_users", "reads_sum", "reads_n", "writes_sum", "writes_n")]))
-
-
-COUNTER_COLUMNS = ["total_users", "reads_sum", "reads_n", "writes_sum", "writes_n"]
+def _add_counters(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.unionByName(new).groupBy(*ACTIVITY_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTER_COLUMNS])
 
 
 def report_rows(counters: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Counters with the report's columns: course names attached, and NULL sums
-    where every summed value was NULL."""
+    """The activity report: counters with today's course names, and NULL sums where every
+    summed value was NULL."""
     names = course_names(dimension)
     joined = counters.join(names, counters["courseid"] == names["id"], "left")
     return joined.select(
-        counters["courseid"], epoch_to_timestamp(counters["timeend"]).alias("timeend"), "stattype",
-        F.col("total_users").cast("long").alias("total_users"),
-        F.when(F.col("reads_n") > 0, F.col("reads_sum")).cast("long").alias("statsreads"),
-        F.when(F.col("writes_n") > 0, F.col("writes_sum")).cast("long").alias("statswrites"),
-        "type_stat", names["id"], "course_name", "principal_category", "main_category",
-        counters["timeend"].alias("timeend_epoch"), *[counters[c] for c in COUNTER_COLUMNS if c != "total_users"])
-
-
-def stream_course_activity(spark: SparkSession, stats_stream: DataFrame, dimension: DataFrame,
-                           root: str, checkpoint: str, as_of: str | dt.date = DEFAULT_AS_OF,
-                           days: int = DEFAULT_DAYS) -> VersionedTable:
-    """Keep the published course activity report current.
-
-    Each batch's counter rows are totalled per group and added to the stored
-    counters of the groups they touch; sums and counts are additive, so
-    backfilled rows for old periods simply update their group. Changed groups
-    are upserted with their course names, and the hidden counters needed to add
-    the next batch, into a versioned table keyed by grain, course, period end
-    and statistic type.
-    """
-    cutoff = lookback_cutoff(as_of, days)
-    table = VersionedTable(spark, root)
+        counters["courseid"], epoch_to_timestamp(counters["timeend"]).alias("timeend"), "stattype", "total_users",
+        F.when(F.col("reads_n") > 0, F.col("reads_sum")).alias("statsreads"),
+        F.when(F.col("writes_n") > 0, F.col("writes_sum")).alias("statswrites"),
+        "type_stat", names["id"], "course_name", "principal_category", "main_category")
 
-    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        if old is not None:
-            old = old.select("type_stat", "courseid", F.col("timeend_epoch").alias("timeend"), "stattype",
-                             *COUNTER_COLUMNS)
-        return report_rows(_add_counters(old, new), dimension)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas = _activity_deltas(batch, cutoff)
-        keyed = deltas.withColumn("timeend_epoch", F.col("timeend"))
-        table.upsert(keyed, ["type_stat", "courseid", "timeend_epoch", "stattype"], batch_id,
-                     combine=lambda old, new: combine(old, new.drop("timeend_epoch")))
-    _run(stats_stream, handle, checkpoint)
+def stream_course_activity(spark: SparkSession, stats_stream: DataFrame, root: str, checkpoint: str,
+                           as_of: str | dt.date = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> VersionedTable:
+    """Keep the counters behind the course activity report current.
+
+    Each batch's rows are totalled per group and added to the stored counters. Sums and
+    counts are additive, so backfilled rows for old periods simply update their group,
+    and only the periods that a batch has rows of are written again. Names are left to
+    :func:`report_rows`, as courses may be renamed at any time.
+    """
+    cutoff = lookback_cutoff(as_of, days)
+    table = VersionedTable(spark, root, COUNTER_SCHEMA, F.floor(F.col("timeend") / 86400))
+    _run(stats_stream, lambda batch, batch_id: table.merge(_activity_deltas(batch, cutoff), batch_id, _add_counters),
+         checkpoint)
     return table
 
 
@@ -242,96 +223,76 @@ def run_course_activity_incremental(spark: SparkSession, source: str, target: st
         "type_stat", F.lit("monthly"))
     weekly = read_table_stream(spark, source, "mdl_stats_user_weekly", files_per_batch).withColumn(
         "type_stat", F.lit("weekly"))
+    table = stream_course_activity(spark, monthly.unionByName(weekly), target, checkpoint, as_of, days)
     dimension = course_dimension(read_table(spark, source, "mdl_course"),
                                  read_table(spark, source, "mdl_course_categories"), 2)
-    table = stream_course_activity(spark, monthly.unionByName(weekly), dimension, target, checkpoint, as_of, days)
-    report = table.read()
-    if report is None:
-        report = report_rows(spark.createDataFrame(
-            [], "type_stat string, courseid long, timeend long, stattype string, total_users long, "
-                "reads_sum long, reads_n long, writes_sum long, writes_n long"), dimension)
-    return report.select("courseid", "timeend", "stattype", "total_users", "statsreads", "statswrites",
-                         "type_stat", "id", "course_name", "principal_category", "main_category")
+    return report_rows(table.read(), dimension)
 
 
 # -- user sessions -------------------------------------------------------------
 
-SESSION_KEYS = ["userid"]
+SESSION_SCHEMA = "userid long, _start long, _end long, events long, course_set array<long>"
+LATENESS_SECONDS = 8 * 86400 + 1
+CLOSED_SESSIONS = "closed_sessions"
 
 
-def _merge_session_batch(previous: DataFrame | None, events: DataFrame, gap: int) -> DataFrame:
-    """Stored sessions of the batch's users re-merged with the batch's events."""
-    from learnlytics.operators.events import merge_intervals
+def _merge_session_batch(stored: DataFrame, events: DataFrame, gap: int) -> DataFrame:
+    """The stored sessions, with the batch's events merged into those of their users."""
+    users = events.select("userid").distinct()
     fresh = events.select("userid", F.col("timecreated").alias("_start"), F.col("timecreated").alias("_end"),
                           F.col("id").alias("_tie"), F.lit(1).cast("long").alias("events"),
                           F.array("courseid").alias("course_set"))
-    if previous is not None:
-        stored = previous.join(events.select("userid").distinct(), "userid", "left_semi").select(
-            "userid", "_start", "_end", F.lit(-1).cast("long").alias("_tie"), "events", "course_set")
-        fresh = stored.unionByName(fresh)
-    grouped = merge_intervals(fresh, gap)
+    touched = stored.join(users, "userid", "left_semi").withColumn("_tie", F.lit(-1).cast("long"))
+    grouped = merge_intervals(touched.unionByName(fresh), gap)
     totals = grouped.groupBy("userid", "_session").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("events").alias("events"))
     courses = (grouped.select("userid", "_session", F.explode("course_set").alias("courseid"))
                .groupBy("userid", "_session").agg(F.collect_set("courseid").alias("course_set")))
-    return totals.join(courses, ["userid", "_session"], "left").drop("_session")
-
-
-LATENESS_SECONDS = 8 * 86400 + 1
-CLOSED_SESSIONS = "closed_sessions"
+    merged = totals.join(courses, ["userid", "_session"], "left").drop("_session")
+    return merged.unionByName(stored.join(users, "userid", "left_anti"))
 
 
 def stream_user_sessions(spark: SparkSession, log_stream: DataFrame, root: str, checkpoint: str,
-                         gap: int = 1800) -> VersionedTable:
-    """Keep every user's sessions current as events arrive, and emit each
-    session once, to ``<root>/closed_sessions``, when it can no longer change.
-
-    Events are de-duplicated by id within the lateness bound; each batch's
-    events are merged with the stored sessions of the users they belong to, so
-    a late event can extend, bridge or add sessions. A session ending more than
-    the lateness bound plus ``gap`` before the newest event seen can only be
-    extended by events the stream drops as too late, so it is closed. Closed
-    sessions of batch ``b`` are written to partition ``batch=b``, which a
-    replay of the batch rewrites.
+                         gap: int = 1800) -> DataFrame:
+    """Keep every user's sessions current as events arrive, and return them all.
+
+    Events are de-duplicated by id within the lateness bound; each batch's events are
+    merged with the open sessions of their users, so a late event can extend, bridge or
+    add sessions. Spark drops late events by the watermark of the batch before, so a
+    session that ended more than the lateness bound plus ``gap`` before the newest event
+    of earlier batches can't change any more. It moves to ``<root>/closed_sessions``,
+    once. What a batch writes again is thus bounded by the sessions of some eight days.
+
+    Sessions closed by batch ``b`` lie in partition ``batch=b``, which is written before
+    the batch is committed and rewritten if it is replayed.
     """
     events = (_event_time(log_stream.where(F.col("userid") != 0)).withWatermark("_ts", LATENESS)
               .dropDuplicates(["id", "_ts"]))
-    table = VersionedTable(spark, f"{root}/sessions")
-    progress = VersionedTable(spark, f"{root}/progress")
+    table = VersionedTable(spark, f"{root}/sessions", SESSION_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = progress.read(progress.latest_version(below=batch_id))
-        seen_before = before.first()["max_seen"] if before is not None else None
-        newest = batch.agg(F.max("timecreated")).first()[0]
-        known = [v for v in (seen_before, newest) if v is not None]
-        seen = max(known) if known else None
-        previous = table.read(table.latest_version(below=batch_id))
-        if newest is not None:
-            table.upsert(_merge_session_batch(previous, batch, gap), SESSION_KEYS, batch_id)
-        elif previous is not None:
-            table.write(previous, batch_id)
-        progress.write(spark.createDataFrame([(seen,)], "max_seen long"), batch_id)
-        if seen is None:
+        if table.has(batch_id):
             return
-        horizon = seen - LATENESS_SECONDS - gap
-        closed = table.read(batch_id).where(F.col("_end") < horizon)
-        if seen_before is not None:
-            closed = closed.where(F.col("_end") >= seen_before - LATENESS_SECONDS - gap)
-        (closed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        stored = table.read(table.latest_version(below=batch_id))
+        newest = stored.agg(F.max("_end")).first()[0]
+        sessions = _merge_session_batch(stored, batch, gap).persist()
+        closed = F.lit(False) if newest is None else F.col("_end") < newest - LATENESS_SECONDS - gap
+        (sessions.where(closed).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(f"{root}/{CLOSED_SESSIONS}"))
+        table.replace(sessions.where(~closed), batch_id)
+        sessions.unpersist()
     _run(events, handle, checkpoint)
-    return table
+    sessions = table.read()
+    if table_exists(spark, root, CLOSED_SESSIONS):
+        sessions = sessions.unionByName(read_published(spark, root, CLOSED_SESSIONS).drop("batch"))
+    return sessions
 
 
 def run_user_sessions_stream(spark: SparkSession, source: str, target: str | None = None,
                              checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
     target, checkpoint = _folders(spark, "user-sessions", target, checkpoint)
-    table = stream_user_sessions(spark, read_table_stream(spark, source, LOG, files_per_batch), target, checkpoint)
-    sessions = table.read()
-    if sessions is None:
-        return spark.createDataFrame([], "userid long, session_start timestamp_ntz, session_end timestamp_ntz, "
-                                         "events long, courses long")
+    sessions = stream_user_sessions(spark, read_table_stream(spark, source, LOG, files_per_batch), target, checkpoint)
     return sessions.select("userid", epoch_to_timestamp("_start").alias("session_start"),
-                           epoch_to_timestamp("_end").alias("session_end"), F.col("events").cast("long"),
+                           epoch_to_timestamp("_end").alias("session_end"), "events",
                            F.size("course_set").cast("long").alias("courses"))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from learnlytics.plans.conference import merge_conference_events
+from learnlytics.plans.conference import CONFERENCE_TABLE, MERGED_TABLE, merge_conference_events, run_conference_events
 from learnlytics.plans.refresh import REPORT_TABLES, refresh
 from learnlytics.sinks.publish import PublishTypeError, conform_by_name, read_published
 from learnlytics.sources.schema import SourceSchemaError, require_sources, schema_problems
@@ -83,7 +83,19 @@ def test_merge_adds_only_new_ids(spark, odd, tmp_path):
     added_first = merge_conference_events(spark, part, target)
     assert merge_conference_events(spark, part, target) == 0
     added_rest = merge_conference_events(spark, log, target)
-    table = read_published(spark, target, "conference_events").drop("id_block")
+    table = read_published(spark, target, MERGED_TABLE).drop("id_block")
     expected = log.where(F.col("component") == "mod_bigbluebuttonbn").select("id").distinct().count()
     assert added_first + added_rest == table.count() == expected
     assert table.select("event_id").distinct().count() == expected
+
+
+def test_merge_stands_beside_the_published_report(spark, odd, tmp_path):
+    target = str(tmp_path)
+    log = read_table(spark, odd, "mdl_logstore_standard_log")
+    rows = run_conference_events(spark, odd, target=target).count()
+    assert merge_conference_events(spark, log, target) > 0
+    assert merge_conference_events(spark, log, target) == 0
+    run_conference_events(spark, odd, target=target)
+    assert read_published(spark, target, CONFERENCE_TABLE).count() == 2 * rows
+    with pytest.raises(ValueError, match="event_id"):
+        merge_conference_events(spark, log, target, CONFERENCE_TABLE)

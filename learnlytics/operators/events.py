@@ -8,7 +8,7 @@ lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.time import epoch_to_timestamp, utc_day
@@ -31,41 +31,33 @@ def sessionize(events: DataFrame, gap: int = SESSION_GAP, width: int = 86_400) -
     """Sessions of each user: a new one starts when the gap to the user's previous
     event exceeds ``gap`` seconds (a gap of exactly ``gap`` stays in the session).
 
-    ``events`` holds one row per event with ``id, userid, courseid, timecreated``.
+    ``events`` holds ``id, userid, courseid, timecreated``; copies of an event count once.
     Returns ``userid, session_start, session_end, events, courses``.
 
-    Each user's events are cut into time buckets of ``width`` seconds, so a user
-    with a large share of all events is spread over many tasks. Sessions are
-    first found within each bucket; a table with one row per user and bucket
-    then decides whether a bucket's first session continues the one open at the
-    end of the previous non-empty bucket, and which session start it carries.
+    Events are dealt out once, by user and time bucket of ``width`` seconds, so a user
+    with a large share of all events is spread over many tasks. Sessions are found
+    within each bucket; neighbours that lie close enough across a bucket's edge are then
+    joined in the much smaller table of these sessions.
     """
-    t = F.col("timecreated")
-    d = events.withColumn("_bucket", F.floor(t / F.lit(width)))
-    in_bucket = Window.partitionBy("userid", "_bucket").orderBy("timecreated", "id")
-    prev = F.lag("timecreated").over(in_bucket)
-    d = (d.withColumn("_prev", prev)
-         .withColumn("_local_start", F.when(F.col("_prev").isNull() | (t - F.col("_prev") > gap), t)))
-    d = d.withColumn("_provisional", F.max("_local_start").over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    buckets = d.groupBy("userid", "_bucket").agg(
-        F.min("timecreated").alias("_first"), F.max("timecreated").alias("_last"),
-        F.max(F.when(F.col("_prev").isNotNull(), F.col("_local_start"))).alias("_last_inner_start"))
-    across = Window.partitionBy("userid").orderBy("_bucket")
-    buckets = buckets.withColumn("_continues", F.coalesce(
-        F.col("_first") - F.lag("_last").over(across) <= gap, F.lit(False)))
-    buckets = buckets.withColumn("_own", F.coalesce(
-        F.col("_last_inner_start"), F.when(~F.col("_continues"), F.col("_first"))))
-    buckets = buckets.select(
-        F.col("userid").alias("_u"), F.col("_bucket").alias("_b"), F.col("_first").alias("_head"),
-        F.when(F.col("_continues"), F.last("_own", ignorenulls=True).over(
-            across.rowsBetween(Window.unboundedPreceding, -1))).otherwise(F.col("_first")).alias("_head_start"))
-    joined = d.join(buckets, (d["userid"] == buckets["_u"]) & (d["_bucket"] == buckets["_b"]))
-    session = F.when(F.col("_provisional") == F.col("_head"), F.col("_head_start")).otherwise(F.col("_provisional"))
-    return (joined.withColumn("_session", session)
+    time = F.col("timecreated")
+    bucket = Window.partitionBy("userid", "_bucket").orderBy("timecreated", "id")
+    user = Window.partitionBy("userid").orderBy("_start")
+
+    def opened(start: Column, previous_end: Column) -> Column:
+        return F.when(F.coalesce(start - previous_end > gap, F.lit(True)), start)
+
+    pieces = (events.select("id", "userid", "courseid", "timecreated", F.floor(time / F.lit(width)).alias("_bucket"))
+              .repartition("userid", "_bucket").dropDuplicates(["userid", "_bucket", "id"])
+              .withColumn("_open", opened(time, F.lag(time).over(bucket)))
+              .withColumn("_start", F.max("_open").over(bucket.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("userid", "_bucket", "_start")
+              .agg(F.max(time).alias("_end"), F.count(F.lit(1)).alias("events"),
+                   F.collect_set("courseid").alias("_courses")))
+    return (pieces.withColumn("_open", opened(F.col("_start"), F.lag("_end").over(user)))
+            .withColumn("_session", F.max("_open").over(user.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("userid", "_session")
-            .agg(F.max("timecreated").alias("_end"), F.count(F.lit(1)).alias("events"),
-                 F.countDistinct("courseid").alias("courses"))
+            .agg(F.max("_end").alias("_end"), F.sum("events").alias("events"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("_courses")))).cast("long").alias("courses"))
             .select("userid", epoch_to_timestamp("_session").alias("session_start"),
                     epoch_to_timestamp("_end").alias("session_end"), "events", "courses"))
 

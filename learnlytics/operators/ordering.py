@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 
 def prior_running_max(df: DataFrame, key: str, value: str, out: str = "prior_max",
                       block_size: int = 1_000_000) -> DataFrame:
-    """Add ``out``: the greatest ``value`` among rows whose ``key`` is smaller.
+    """Each ``key`` once, with ``out``: the greatest ``value`` among rows whose ``key`` is smaller.
 
-    ``key`` must be unique (de-duplicate first). Rows are cut into blocks of
-    ``block_size`` consecutive keys, so no window holds more than ``block_size``
-    rows; the running maximum of earlier blocks comes from a table with one row
-    per block.
+    Rows that repeat a key must be copies. Rows are dealt out by blocks of
+    ``block_size`` consecutive keys, once: copies are dropped and the window runs
+    within a block. The running maximum of earlier blocks comes from a table with one
+    row per block; copies do not change a maximum, so that table needs no such care.
     """
     blocked = df.withColumn("_block", F.floor(F.col(key) / F.lit(block_size)))
     per_block = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select("_block", F.max("_block_max").over(earlier).alias("_carried"))
     within = Window.partitionBy("_block").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    return (blocked.join(carried, "_block", "left")
-            .withColumn(out, F.greatest(F.max(value).over(within), F.col("_carried")))
+    return (blocked.repartition("_block").dropDuplicates(["_block", key])
+            .withColumn(out, F.max(value).over(within))
+            .join(carried, "_block", "left")
+            .withColumn(out, F.greatest(out, "_carried"))
             .drop("_block", "_carried"))
 
 

@@ -59,15 +59,14 @@ def _renamed(df: DataFrame, mapping: dict[str, str]) -> list:
     return [df[src].alias(dst) for src, dst in mapping.items()]
 
 
-def enrolment_roster(users: DataFrame, enrolments: DataFrame, methods: DataFrame,
-                     roles: DataFrame) -> DataFrame:
+def users_with_enrolments(users: DataFrame, enrolments: DataFrame, methods: DataFrame,
+                          roles: DataFrame) -> DataFrame:
     """Every active user with each enrolment, its method, course and role name.
 
     Enrolments are joined to their methods and roles first; the result is
     inner-joined to active users (adaptive execution can split a hot user on
     either side), and active users with no enrolment row at all are added back
-    with NULL enrolment fields. Epochs in columns named ``*time*`` become UTC
-    timestamps with 0 as NULL; ``enrol_startdate`` / ``enrol_enddate`` stay epochs.
+    with NULL enrolment fields.
     """
     ue = enrolments.select(F.col("userid").alias("_userid"), *_renamed(enrolments, ENROLMENT_COLUMNS))
     m = methods.select(F.col("id").alias("_method_id"), *_renamed(methods, METHOD_COLUMNS))
@@ -82,7 +81,17 @@ def enrolment_roster(users: DataFrame, enrolments: DataFrame, methods: DataFrame
     for fld in enriched.schema.fields:
         if fld.name != "_userid":
             with_none = with_none.withColumn(fld.name, F.lit(None).cast(fld.dataType))
-    roster = enrolled.unionByName(with_none)
+    return enrolled.unionByName(with_none)
+
+
+def enrolment_roster(users: DataFrame, enrolments: DataFrame, methods: DataFrame,
+                     roles: DataFrame) -> DataFrame:
+    """:func:`users_with_enrolments` with a name for missing roles and 0 for missing courses.
+
+    Epochs in columns named ``*time*`` become UTC timestamps with 0 as NULL;
+    ``enrol_startdate`` / ``enrol_enddate`` stay epochs.
+    """
+    roster = users_with_enrolments(users, enrolments, methods, roles)
     roster = roster.fillna({"role_name": NO_ROLE, "enrol_courseid": 0})
     return roster.select(*[epoch_to_timestamp_or_null(c).alias(c) if "time" in c else F.col(c)
                            for c in roster.columns])

@@ -73,16 +73,13 @@ def run_login_activity_by_hour(spark: SparkSession, source: str | JdbcSource,
     return login_activity_by_hour(_log(spark, source), tz)
 
 
-def with_lateness(events: DataFrame) -> DataFrame:
-    """Add ``prior_max``: the latest ``timecreated`` of events with a smaller id.
-
-    ``events`` must hold each id once.
-    """
-    return prior_running_max(events, "id", "timecreated", out="prior_max")
+def with_lateness(log: DataFrame) -> DataFrame:
+    """Each event once, with ``prior_max``: the latest ``timecreated`` of events with a smaller id."""
+    return prior_running_max(log.select("id", "timecreated", "origin", "userid"), "id", "timecreated")
 
 
 def log_by_origin_monthly(log: DataFrame) -> DataFrame:
-    events = with_lateness(distinct_events(log.select("id", "timecreated", "origin", "userid")))
+    events = with_lateness(log)
     late = (F.col("prior_max") - F.col("timecreated")) > LATE_AFTER_SECONDS
     return (events.groupBy(month_start(utc_day("timecreated")).alias("month"), "origin")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct(known_user()).alias("users"),
@@ -94,7 +91,7 @@ def run_log_by_origin_monthly(spark: SparkSession, source: str | JdbcSource) ->
 
 
 def late_log_events(log: DataFrame) -> DataFrame:
-    events = with_lateness(distinct_events(log.select("id", "timecreated", "origin", "userid")))
+    events = with_lateness(log)
     lateness = F.col("prior_max") - F.col("timecreated")
     return (events.where(lateness > LATE_AFTER_SECONDS)
             .select("id", "timecreated", "prior_max", lateness.alias("lateness_seconds"),
@@ -211,9 +208,7 @@ def run_log_volume_anomalies(spark: SparkSession, source: str | JdbcSource) -> D
 
 
 def user_sessions(log: DataFrame, gap: int = 1800) -> DataFrame:
-    events = distinct_events(log.where(F.col("userid") != 0)
-                             .select("id", "userid", "courseid", "timecreated"))
-    return sessionize(events, gap)
+    return sessionize(log.where(F.col("userid") != 0), gap)
 
 
 def run_user_sessions(spark: SparkSession, source: str | JdbcSource) -> DataFrame:

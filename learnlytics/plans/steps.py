@@ -8,6 +8,7 @@ on real data. The report jobs themselves compose the same operators.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,10 @@ from learnlytics.operators.enrolments import active_users
 from learnlytics.plans.activity import DEFAULT_AS_OF, DEFAULT_DAYS, activity_totals, run_course_activity
 from learnlytics.plans.conference import conference_events, conference_rows
 from learnlytics.plans.courses import COURSE_TIME_COLUMNS, DROPPED_COURSE_COLUMNS, run_course_dimension
-from learnlytics.plans.enrolments import ENROLMENT_COLUMNS, METHOD_COLUMNS, USER_COLUMNS
+from learnlytics.plans.enrolments import ENROLMENT_COLUMNS, users_with_enrolments
 from learnlytics.session import scratch_path
 from learnlytics.sinks.publish import conform_by_name, publish, read_published
-from learnlytics.sources.tables import JdbcSource, read_table
+from learnlytics.sources.tables import PLATFORM_TABLES, JdbcSource, read_table
 
 LOG = "mdl_logstore_standard_log"
 
@@ -56,12 +57,16 @@ GROUP BY courseid, timeend, stattype
 
 def run_query_scan(spark: SparkSession, source: str | JdbcSource, query: str | None = None) -> DataFrame:
     """The result of a SQL query over the raw tables: evaluated by the database
-    for a JDBC source, by Spark SQL over the tables of a Parquet folder."""
+    for a JDBC source, by Spark SQL over the tables of a Parquet folder. These are
+    temporary views of a session of their own."""
     query = query or MONTHLY_TOTALS_QUERY.format(cutoff=lookback_cutoff(DEFAULT_AS_OF, DEFAULT_DAYS))
     if isinstance(source, JdbcSource):
         return source.query(spark, query)
-    stats = read_table(spark, source, "mdl_stats_user_monthly")
-    return spark.sql(query.replace("FROM mdl_stats_user_monthly", "FROM {stats}"), stats=stats)
+    session = spark.newSession()
+    for table in PLATFORM_TABLES:
+        if re.search(rf"\b{table}\b", query):
+            read_table(session, source, table).createOrReplaceTempView(table)
+    return session.sql(query)
 
 
 def run_published_table_scan(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
@@ -138,18 +143,9 @@ def run_filter_lookback(spark: SparkSession, source: str | JdbcSource,
         F.col("timeend") > lookback_cutoff(as_of, days))
 
 
-def left_join_chain(users, enrolments, methods, roles) -> DataFrame:
-    """Active users left-joined to enrolments, methods and roles (before defaults)."""
-    u = active_users(users).select(*[F.col(s).alias(d) for s, d in USER_COLUMNS.items()])
-    ue = enrolments.select(F.col("userid").alias("_uid"), *[F.col(s).alias(d) for s, d in ENROLMENT_COLUMNS.items()])
-    m = methods.select(F.col("id").alias("_mid"), *[F.col(s).alias(d) for s, d in METHOD_COLUMNS.items()])
-    r = roles.select(F.col("id").alias("_rid"), F.col("shortname").alias("role_name"))
-    return (u.join(ue, u["id"] == ue["_uid"], "left").join(m, F.col("enrol_user_enrolid") == m["_mid"], "left")
-            .join(r, F.col("enrol_roleid") == r["_rid"], "left").drop("_uid", "_mid", "_rid"))
-
-
 def run_left_join_chain(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
-    return left_join_chain(*[read_table(spark, source, t) for t in (
+    """Active users with their enrolments, methods and roles, before defaults."""
+    return users_with_enrolments(*[read_table(spark, source, t) for t in (
         "mdl_user", "mdl_user_enrolments", "mdl_enrol", "mdl_role")])
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,16 +81,22 @@ class NgramModel:
     grams: LookupTable
     contexts: LookupTable
 
+    def probabilities(self, grams: np.ndarray, size: int) -> np.ndarray:
+        """How likely the last byte of each n-gram of ``size`` bytes is after the others.
+        The n-grams are sorted and distinct, so that neighbours are looked up together."""
+        if not size:
+            return np.full(len(grams), 1 / 256)
+        place, shorter = pd.factorize(grams & ((1 << 8 * (size - 1)) - 1), sort=True)
+        probability = self.probabilities(shorter, size - 1)[place]
+        share = self.grams.values(grams | (size << 56), "share")[1]
+        known, rest = self.contexts.values((grams >> 8) | (size << 56), "rest")
+        return np.where(known, share + rest * probability, probability)
+
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each text, and the number of bytes it is taken over."""
         every, sizes = packed_ngrams(texts, self.order, self.lower)
-        grams, place = np.unique(every, return_inverse=True)
-        probability = np.full(len(grams), 1 / 256)
-        for size in range(1, self.order + 1):
-            part = grams & ((1 << 8 * size) - 1)
-            share = self.grams.values(part | (size << 56), "share")[1]
-            known, rest = self.contexts.values((part >> 8) | (size << 56), "rest")
-            probability = np.where(known, share + rest * probability, probability)
+        place, grams = pd.factorize(every, sort=True)  # faster than numpy.unique with an inverse
+        probability = self.probabilities(grams, self.order)
         starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
         return np.add.reduceat(np.log10(probability)[place], starts), sizes
 

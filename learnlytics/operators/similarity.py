@@ -37,12 +37,27 @@ def lsh_candidates(signatures: DataFrame, member: str, bands: int, rows: int) ->
 
 def similar_pairs(memberships: DataFrame, member: str, item: str, threshold: float,
                   bands: int = 20, rows: int = 5, seed: int = 7) -> DataFrame:
-    """Pairs ``(a, b)`` with exact Jaccard similarity of at least ``threshold``."""
-    sets = memberships.groupBy(member).agg(F.array_sort(F.collect_set(item)).alias("_set"))
-    candidates = lsh_candidates(minhash_signatures(memberships, member, item, bands * rows, seed),
-                                member, bands, rows)
-    sa = sets.select(F.col(member).alias("a"), F.col("_set").alias("_sa"))
-    sb = sets.select(F.col(member).alias("b"), F.col("_set").alias("_sb"))
+    """Pairs ``(a, b)`` with exact Jaccard similarity of at least ``threshold``.
+
+    Members with equal sets are compared as one, so that a large group of them makes
+    no candidates; the pairs found are then expanded to all members.
+    """
+    sets = (memberships.groupBy(member).agg(F.array_sort(F.collect_set(item)).alias("_set"))
+            .where(F.size("_set") > 0))
+    distinct = sets.groupBy("_set").agg(F.min(member).alias("_first"))
+    members = sets.join(distinct, "_set").select("_first", F.col(member).alias("_member"))
+
+    items = distinct.select("_first", F.explode("_set").alias("_item"))
+    candidates = lsh_candidates(minhash_signatures(items, "_first", "_item", bands * rows, seed),
+                                "_first", bands, rows)
+    sa = distinct.select(F.col("_first").alias("a"), F.col("_set").alias("_sa"))
+    sb = distinct.select(F.col("_first").alias("b"), F.col("_set").alias("_sb"))
     scored = candidates.join(sa, "a").join(sb, "b").select(
         "a", "b", (F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb"))).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
+    equal = distinct.select(F.col("_first").alias("a"), F.col("_first").alias("b"), F.lit(1.0).alias("jaccard"))
+
+    left = members.select(F.col("_first").alias("a"), F.col("_member").alias("_left"))
+    right = members.select(F.col("_first").alias("b"), F.col("_member").alias("_right"))
+    return (scored.where(F.col("jaccard") >= threshold).union(equal).join(left, "a").join(right, "b")
+            .where((F.col("a") != F.col("b")) | (F.col("_left") < F.col("_right")))
+            .select(F.least("_left", "_right").alias("a"), F.greatest("_left", "_right").alias("b"), "jaccard"))

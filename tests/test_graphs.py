@@ -100,6 +100,14 @@ def test_similar_users_recall_and_precision(spark):
     assert all(truth[p] >= 0.6 and abs(truth[p] - j) < 1e-12 for p, j in got.items())
 
 
+def test_users_with_equal_courses_are_compared_as_one(spark):
+    from learnlytics.operators.similarity import similar_pairs
+    sets = {u: set(range(10)) for u in range(0, 60, 2)} | {u: set(range(9)) for u in range(1, 60, 2)} | {99: {77}}
+    rows = spark.createDataFrame([(u, c) for u, s in sets.items() for c in s], "userid long, courseid long")
+    got = sorted(tuple(r) for r in similar_pairs(rows, "userid", "courseid", 0.6).collect())
+    assert got == [(a, b, 1.0 if (a - b) % 2 == 0 else 0.9) for a in range(60) for b in range(a + 1, 60)]
+
+
 def test_a_long_chain_of_courses_is_one_component(spark):
     edges = spark.createDataFrame([(u, c) for u in range(300) for c in (u, u + 1)], "userid long, courseid long")
     assert {r.component for r in connected_courses(edges).collect()} == {0}

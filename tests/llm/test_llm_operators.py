@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from learnlytics.llm import (bm25_search, language_id, line_dedup, lm_scoring, ngram_model, packing, pieces, quality,
-                             simhash, suffix_dedup, url_reputation)
+                             simhash, suffix_dedup, url_reputation, word_model)
 
 SCHEMA = "doc_id long, text string, lang string, sequence_id long, fingerprint string, doc string"
 VOCABULARY = [a + b for a in ("lo", "mi", "ta", "re", "su") for b in ("ran", "del", "fix", "gom", "pet", "a")]
@@ -156,6 +156,26 @@ def test_model_is_a_probability_distribution_and_prefers_its_corpus(spark, docs,
     assert ngram_model.train(empty.select("text")).score([b"ab"])[0][0] == pytest.approx(-3 * math.log10(256))
 
 
+def test_word_model_is_a_probability_distribution(spark, docs, empty):
+    model = word_model.train(docs.select("text"))
+    start = b" ".join(prose(3, 80).encode().split()[:2])
+    vocabulary = sorted({word for text in texts() for word in (text or "").encode().lower().split()})
+    after = [model.probabilities([start + b" " + word])[0][2] for word in (*vocabulary, b"", b"never-seen")]
+    assert sum(after) == pytest.approx(1)
+    seen, noise = model.score([prose(3, 80).encode(), " ".join(map(str, range(80))).encode()])
+    assert seen > noise
+    assert word_model.train(empty.select("text")).score([b"ab"])[0] == 0
+
+
+def test_words_in_a_wrong_order_are_unlikely(spark):
+    words = [f"w{i:02d}-ending" for i in range(40)]
+    shuffled = random.Random(4).sample(words, 40)
+    rows = [*((i, " ".join(words)) for i in range(11)), (11, " ".join(shuffled))]
+    found = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 10)
+    right, wrong = (r.score for r in found.where("held_out").orderBy("doc_id").collect())
+    assert wrong < right - 40
+
+
 def test_base_score_and_counts(docs, empty):
     held_out = F.col("doc_id") % 5 == 0
     rows = lm_scoring.score_texts(docs, held_out).collect()

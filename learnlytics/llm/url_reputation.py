@@ -124,9 +124,17 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
                     F.coalesce("found.verdict", usual).alias("verdict"), "bad_share", "lower_bound"))
 
 
+def held_document(url: Column) -> Column:
+    """The id of the document that a page holds: the number that is the last part of
+    its url's path, whatever ending follows; null without one."""
+    return F.regexp_extract(path_of(url), r"/(\d+)(?:\.\w+)?/?$", 1).try_cast("long")
+
+
 def run_url_filter(spark: SparkSession, source: str) -> DataFrame:
-    """Every page's url judged. A page's label is that of the document extracted from
-    it, which has its id: bad if of low quality or toxic."""
-    outcomes = read_table(spark, source, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad"))
-    return judge_urls(read_table(spark, source, "pages").select("page_id", "url"), outcomes)
+    """Every page's url judged. A page's label is that of the document it holds, which
+    its url names: bad if of low quality or toxic."""
+    pages = read_table(spark, source, "pages").select("page_id", "url")
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
+    labels = read_table(spark, source, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
+    held = pages.select("page_id", held_document(F.col("url")).alias("doc_id")).where("doc_id is not null")
+    return judge_urls(pages, held.join(labels, "doc_id").select("page_id", "bad"))

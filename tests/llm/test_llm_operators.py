@@ -229,6 +229,15 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages.limit(0), outcomes).count() == 0
 
 
+def test_a_host_learns_from_the_documents_its_pages_hold(spark, tmp_path):
+    pages = [(i, f"http://{'bad' if i < 30 else 'good'}.net/en/{1000 - i}{('', '.html', '/?page=2')[i % 3]}", "") for i in range(60)]
+    labels = [(1000 - i, int(i >= 30), 0) for i in range(60)] + [(i, int(i < 30), 0) for i in range(60)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {(r.host, r.verdict) for r in url_reputation.run_url_filter(spark, str(tmp_path)).collect()}
+    assert got == {("bad.net", "block"), ("good.net", "allow")}
+
+
 def test_search_matches_brute_force(docs, empty):
     rows = [(text or "").encode().lower().split() for text in texts()]
     mean = sum(map(len, rows)) / len(rows)

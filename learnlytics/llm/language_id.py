@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.llm.batches import ship_package, text_slices
@@ -98,10 +98,16 @@ class LanguageCoder:
 
 
 def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[np.ndarray, list[str]]:
-    """Trigram counts of about ``per_language`` texts of each language, drawn by a hash."""
-    sizes = labelled.groupBy("lang").count()
-    rows = (labelled.join(sizes, "lang")
-            .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) * F.col("count") < per_language))
+    """Trigram counts of ``per_language`` distinct texts of each language, or of all it
+    has: those with the smallest hashes."""
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    sizes = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").count()
+    # Far more texts than needed are expected below this limit, so the smallest hashes are
+    # all there, and what is sorted for a language doesn't grow with it.
+    near = (labelled.join(F.broadcast(sizes), "lang").where(place * F.col("count") < 2 * per_language + 100)
+            .select("lang", "text").distinct())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "text"))
+    rows = near.withColumn("rank", rank).where(F.col("rank") <= per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

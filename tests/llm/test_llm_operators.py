@@ -216,6 +216,13 @@ def test_languages_are_told_apart(spark, empty):
     assert language_id.identify(empty, F.lit(False)).count() == 0
 
 
+def test_copies_do_not_crowd_a_language_out_of_the_sample(spark):
+    rows = [("same text", "aa")] * 3000 + [(prose(i, 9), "aa") for i in range(60)] + [(prose(i, 9), "bb") for i in range(7)]
+    counts, languages = language_id.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), 20)
+    assert (languages.count("aa"), languages.count("bb")) == (20, 7)
+    assert len(np.unique(counts[np.array(languages) == "aa"], axis=0)) == 20
+
+
 def test_url_rules_and_reputation(spark):
     urls = [None, "no host", "HTTP://A.Example.ORG/es/x?q", "http://example.org/en/12", "http://org", "x://b.com/fr/1#t",
             *[f"http://bad{i % 3}.net/{i}" for i in range(60)], *[f"http://good{i % 3}.info/{i}" for i in range(60)]]

@@ -203,6 +203,14 @@ def test_quality_rules(docs, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_noise_alone_in_its_language_is_rejected(spark):
+    rows = [(i, prose(i, 200), "en") for i in range(60)]
+    rows.append((100, prose(70, 200).replace(" ", "#$% "), "xx"))  # noise made up for this test
+    rows.append((101, prose(71, 200), "yy"))
+    kept = {r.doc_id for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert 100 not in kept and 101 in kept and len(kept) > 55
+
+
 def test_languages_are_told_apart(spark, empty):
     source = random.Random(2)
     syllables = {"aa": ("lo", "mi", "ta"), "bb": ("gru", "sch", "ein"), "cc": ("ção", "nh", "qu")}

@@ -95,7 +95,7 @@ def word_numbers(texts: DataFrame, vocabulary: LookupTable) -> DataFrame:
         for batch in text_slices(batches):
             for lang, text in zip(batch.column("lang").to_pylist(), encoded(batch.column("text"))):
                 words, numbers = piece_words(text), known[lang]
-                if new := list(set(words) - numbers.keys()):
+                if new := [word for word in set(words) if word not in numbers]:
                     seed = xxhash.xxh64_intdigest(lang.encode(), 42)
                     keys = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in new), np.uint64, len(new))
                     numbers.update(zip(new, vocabulary.values(keys.view(np.int64), "number")[1].tolist()))

@@ -7,12 +7,12 @@ hold. The most promising blocks are scored first; after that only blocks that ca
 beat the k-th best score are. Shards use the statistics of the whole corpus, so their
 results merge into the exact top k.
 
-Queries are taken in blocks of bounded size; each block is sent to all shards.
+The queries' weighted terms lie in a lookup table, which the tasks of all shards map; no
+query passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.llm.batches import encoded, id_and_text, text_slices, words
+from learnlytics.llm.lookup import write_lookup
+from learnlytics.llm.numbering import numbered
 from learnlytics.session import shared_dir
 from learnlytics.sources.tables import read_table
 
@@ -29,7 +31,7 @@ K1, B = 1.2, 0.75
 TOP = 10
 BLOCK_DOCS = 64
 SHARD_BYTES = 16 << 20
-QUERIES_AT_ONCE = 4096
+QUERIES_AT_ONCE = 1 << 16  # a task remembers the k-th best score of as many
 FIRST_BLOCKS = 4
 
 
@@ -166,40 +168,35 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, id_col: str = "d
     terms = query_terms(id_and_text(queries, id_col, text_col)).checkpoint()
     df = document_frequencies(index, terms.select("term").distinct())
     idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighted = (terms.join(df, "term").groupBy("query_id")
-                .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("n") * idf).alias("weight")))).alias("terms"))
-                .checkpoint())
-    parts = math.ceil(weighted.count() / QUERIES_AT_ONCE)
+    weighted = terms.join(df, "term").select("query_id", "term", (F.col("n") * idf).alias("weight")).checkpoint()
+    names = numbered(weighted.select(F.col("query_id").alias("name")).distinct(), ["name"], "key", first=0).checkpoint()
+    table = write_lookup(weighted.join(names, F.col("query_id").eqNullSafe(F.col("name"))).select("key", "term", "weight")
+                         .checkpoint(), "query-terms", {"term": "<i8", "weight": "<f8"})
+    n_queries = names.count()
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"query_id {id_type}, doc_id {id_type}, score double"
+    schema = f"key long, doc_id {id_type}, score double"
     results = spark.createDataFrame([], schema)
-    for part in range(parts):
-        chosen = weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part).collect()
-        block = spark.sparkContext.broadcast([
-            (row.query_id, np.array([t.term for t in row.terms]), np.array([t.weight for t in row.terms])) for row in chosen])
+    for begin in range(0, n_queries, QUERIES_AT_ONCE):
+        keys = range(begin, min(begin + QUERIES_AT_ONCE, n_queries))
 
-        def find(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            least = np.zeros(len(block.value))
+        def find(batches: Iterator[pa.RecordBatch], keys=keys) -> Iterator[pa.RecordBatch]:
+            least = np.zeros(len(keys))
             for batch in batches:
                 for row in batch.to_pylist():
                     shard, ids = Shard(row, mean_words), np.array(row["doc_ids"])
                     out = []
-                    for number, (query, query_terms, weights) in enumerate(block.value):
-                        found, scores = shard.search(query_terms, weights, top, least[number])
+                    for number, key in enumerate(keys):
+                        found, scores = shard.search(*table.group(key, "term", "weight"), top, least[number])
                         order = np.lexsort((ids[found], -scores))[:top]
                         if len(order) == top:
                             least[number] = max(least[number], scores[order[-1]] * (1 - 1e-9))
-                        out.append(([query] * len(order), ids[found[order]], scores[order]))
-                    if out:
-                        names, docs_found, scores = zip(*out)
-                        yield pa.RecordBatch.from_pydict({"query_id": [q for name in names for q in name],
-                                                          "doc_id": np.concatenate(docs_found),
-                                                          "score": np.concatenate(scores)})
+                        out.append((np.full(len(order), key), ids[found[order]], scores[order]))
+                    yield pa.RecordBatch.from_pydict(dict(zip(("key", "doc_id", "score"), map(np.concatenate, zip(*out)))))
 
         results = results.union(index.mapInArrow(find, schema))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (results.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-            .select("query_id", "rank", "doc_id", "score"))
+    best = Window.partitionBy("key").orderBy(F.desc("score"), "doc_id")
+    return (results.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(names, "key")
+            .select(F.col("name").alias("query_id"), "rank", "doc_id", "score"))
 
 
 def run_bm25_search(spark: SparkSession, source: str) -> DataFrame:

@@ -37,8 +37,10 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose :func:`row_key` is in the column ``row_key`` of ``keys``."""
-    return docs.join(keys.select("row_key"), row_key(id_col, text_col) == F.col("row_key"), "left_semi")
+    """The rows of ``docs`` whose :func:`row_key` is in the column ``row_key`` of ``keys``.
+    The rows travel as a struct, so none of their columns can clash with the key."""
+    rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("row_key"))
+    return rows.join(keys.select("row_key"), "row_key", "left_semi").select("row.*")
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

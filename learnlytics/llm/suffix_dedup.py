@@ -163,9 +163,16 @@ def _contexts(texts: DataFrame, anchors: LookupTable, length: int) -> DataFrame:
 
 def _edge_suffixes(texts: DataFrame, contexts: DataFrame, length: int) -> tuple[DataFrame, int]:
     """The suffixes of one place of each context whose anchor has other contexts too."""
-    varied = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = contexts.join(varied, "anchor").select(F.col("place.doc").alias("key"), "place.start", "place.windows")
-    places = places.checkpoint()
+    varied = write_lookup(contexts.groupBy(F.col("anchor").alias("key")).count().where("count > 1").select("key")
+                          .checkpoint(), "varied-anchors")
+
+    def of_varied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = varied.contains(batch.column("anchor").to_numpy())
+            yield batch.select(["key", "start", "windows"]).filter(pa.array(held))
+
+    places = (contexts.select("anchor", F.col("place.doc").alias("key"), "place.start", "place.windows")
+              .mapInArrow(of_varied, "key long, start long, windows long").checkpoint())
     total = places.agg(F.sum("windows")).first()[0] or 0
     table = write_lookup(places, "edges", {"start": "<i8", "windows": "<i8"})
 
@@ -216,13 +223,14 @@ def _sorted_repeats(suffixes: DataFrame, total: int) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = LENGTH) -> DataFrame:
+                             length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Every row's other columns as the struct ``doc``, with the text's bytes that occur
-    nowhere else (``kept``), ``n_bytes``, ``n_removed`` and ``n_spans``, the maximal
-    removed runs.
+    nowhere else (``kept``), ``n_bytes``, ``n_removed``, ``n_spans``, the maximal
+    removed runs, and ``no_text``, whether the text is null.
 
     Matches lie within one document each, but may be in the same one and may overlap;
-    all are judged on the input. A null text counts as empty; texts shorter than
+    all are judged on the input. With ``whole_characters`` the rest of a character that
+    is cut goes too. A null text counts as empty; texts shorter than
     ``length`` bytes stay whole. A repeated row is another document, so both lose
     their text where it is long enough.
     """
@@ -248,20 +256,28 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 np.add.at(change, np.concatenate((runs.start[found], starts)), 1)
                 np.add.at(change, np.concatenate(((runs.start + runs.windows - 1)[found], starts)) + length, -1)
                 gone = np.cumsum(change)[:-1] > 0
+                if whole_characters and gone.any():
+                    first = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+                    gone = np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first) - 1]
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if gone.any() else text
                 results.append((kept, len(text), len(text) - len(kept), int((np.diff(gone, prepend=False) & gone).sum())))
             kept, *counts = zip(*results)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("rest"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
-                names=["doc", "kept", "n_bytes", "n_removed", "n_spans"])
+                [batch.column("rest"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts),
+                 batch.column("text").is_null()],
+                names=["doc", "kept", "n_bytes", "n_removed", "n_spans", "no_text"])
 
     rows = _with_key(docs, id_col, text_col)
     rest_type = rows.schema["rest"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc {rest_type}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return rows.mapInArrow(cut, f"doc {rest_type}, kept binary, n_bytes long, n_removed long, n_spans long, "
+                                 "no_text boolean")
 
 
 def run_suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """What is removed from each document, and a checksum of the bytes that stay."""
+    """What is removed from each document, the text that stays, and a checksum of its bytes.
+    Characters that a cut divides are shown as U+FFFD in the text."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select(
-        "doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc.doc_id", "n_bytes", "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

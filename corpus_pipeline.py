@@ -19,6 +19,8 @@ from learnlytics.llm.suffix_dedup import remove_repeated_passages
 from learnlytics.session import scratch_path
 from learnlytics.sources.tables import read_table
 
+PASSAGE_BYTES = 250  # fifty words of four letters
+
 
 def with_new_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The columns of the documents, with the length of the changed text where it is one."""
@@ -42,9 +44,11 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that occur elsewhere byte for byte. Characters that a cut divides go."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return with_new_text(remove_repeated_passages(docs).select("doc.*", text.alias("text")), docs.columns)
+    """Remove passages of some fifty words or more that occur elsewhere byte for byte, and
+    with them the characters that a cut divides. A null text stays null."""
+    found = remove_repeated_passages(docs, length=PASSAGE_BYTES, whole_characters=True)
+    text = F.when(~F.col("no_text"), F.col("kept").cast("string"))
+    return with_new_text(found.select("doc.*", text.alias("text")), docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,11 @@ def epoch_to_timestamp(c: Column | str) -> Column:
     return F.timestamp_add("SECOND", _col(c), epoch0())
 
 
+def timestamp_to_epoch(c: Column | str) -> Column:
+    """The epoch seconds of a UTC wall-clock ``timestamp_ntz``."""
+    return F.timestamp_diff("SECOND", epoch0(), _col(c))
+
+
 def epoch_to_timestamp_or_null(c: Column | str) -> Column:
     """Like :func:`epoch_to_timestamp`, but epoch 0 ("never") becomes NULL."""
     return epoch_to_timestamp(F.nullif(_col(c), F.lit(0)))

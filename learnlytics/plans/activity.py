@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from learnlytics.functions.text import text_to_integer
 from learnlytics.functions.time import epoch_to_timestamp, lookback_cutoff, month_start, utc_day
 from learnlytics.operators.ordering import prior_running_max
-from learnlytics.plans.courses import course_dimension
+from learnlytics.plans.courses import course_dimension, run_course_dimension
 from learnlytics.sources.tables import JdbcSource, read_table
 
 # Reports are pinned to this as-of date unless the caller passes another one
@@ -93,9 +93,12 @@ def run_course_activity(spark: SparkSession, source: str | JdbcSource,
     """The course activity report. ``dimension`` is the course dimension to use,
     such as the published course table; by default it is built from ``source``.
     With ``target``, the course names are read from the course table published
-    there and the report is published as ``course_activity`` (replacing it)."""
-    from learnlytics.sinks.publish import publish_report, read_published
+    there (which is published first if it is missing) and the report is published as
+    ``course_activity`` (replacing it)."""
+    from learnlytics.sinks.publish import publish_report, read_published, table_exists
     if dimension is None and target is not None:
+        if not table_exists(spark, target, "course_dimension"):
+            run_course_dimension(spark, source, target=target)
         dimension = read_published(spark, target, "course_dimension")
     report = course_activity(read_table(spark, source, "mdl_stats_user_monthly"),
                              read_table(spark, source, "mdl_stats_user_weekly"),

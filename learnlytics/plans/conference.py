@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.codes import decode_context_level
-from learnlytics.functions.time import epoch_to_local_time, epoch_to_timestamp, month_start, utc_day
+from learnlytics.functions.time import epoch_to_local_time, epoch_to_timestamp, month_start, timestamp_to_epoch, utc_day
 from learnlytics.operators.events import distinct_events, known_user
 from learnlytics.operators.ordering import neighbour_in_order
 from learnlytics.plans.activity import course_names
@@ -148,6 +148,42 @@ def run_conference_meeting_durations(spark: SparkSession, source: str | JdbcSour
     return conference_meeting_durations(read_table(spark, source, LOG))
 
 
+DAY = 86_400
+
+
+def conference_peak_load(durations: DataFrame, longest: int = DAY) -> DataFrame:
+    """The most people in meetings at once on each UTC day, when that was first so, and the
+    time spent in meetings.
+
+    ``durations`` has one attendance a row, from ``joined_at`` up to but not including
+    ``left_at``. Those of more than ``longest`` seconds lack their true leave and are left
+    out. An attendance counts in every day that it touches, with its part of it.
+
+    Arrivals and departures are first added up for each second, so the sweep over a day
+    passes at most 86,400 rows, however many people meet.
+    """
+    start = timestamp_to_epoch("joined_at")
+    spans = (durations.where((F.col("seconds") > 0) & (F.col("seconds") <= longest))
+             .select(start.alias("_from"), (start + F.col("seconds")).alias("_to")))
+    first, last = F.floor(F.col("_from") / DAY), F.floor((F.col("_to") - 1) / DAY)
+    parts = (spans.select("*", F.explode(F.sequence(first, last)).alias("_day"))
+             .select("_day", F.greatest("_from", F.col("_day") * DAY).alias("_from"),
+                     F.least("_to", (F.col("_day") + 1) * DAY).alias("_to")))
+    moves = F.explode(F.array(F.struct(F.col("_from").alias("at"), F.lit(1).alias("change")),
+                              F.struct(F.col("_to").alias("at"), F.lit(-1).alias("change"))))
+    by_second = (parts.select("_day", moves.alias("_move")).groupBy("_day", F.col("_move.at").alias("_at"))
+                 .agg(F.sum("_move.change").alias("_change"), F.sum(F.col("_move.change") * F.col("_move.at")).alias("_time")))
+    present = F.sum("_change").over(Window.partitionBy("_day").orderBy("_at"))
+    return (by_second.withColumn("_present", present).groupBy("_day")
+            .agg(F.max(F.struct("_present", (-F.col("_at")).alias("_before"))).alias("_peak"), F.sum("_time").alias("_time"))
+            .select(F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), F.col("_peak._present").alias("peak"),
+                    epoch_to_timestamp(-F.col("_peak._before")).alias("peak_at"), (-F.col("_time")).alias("attendance_seconds")))
+
+
+def run_conference_peak_load(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    return conference_peak_load(run_conference_meeting_durations(spark, source))
+
+
 def conference_usage_by_category(log: DataFrame, dimension: DataFrame) -> DataFrame:
     """Conference events, users and courses per top-level category and month."""
     names = course_names(dimension).select(F.col("id").alias("_cid"), "principal_category")

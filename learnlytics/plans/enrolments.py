@@ -8,7 +8,6 @@ without an enrolment keep one row with empty enrolment fields.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +19,7 @@ from learnlytics.operators.enrolments import (
     of_active_users,
     role_names,
 )
-from learnlytics.session import scratch_path
-from learnlytics.sinks.publish import JdbcTarget, conform_by_name, publish, read_published
+from learnlytics.sinks.publish import JdbcTarget, conform_by_name, publish, publish_report, read_published, reports_folder
 from learnlytics.sources.tables import JdbcSource, read_table
 
 # User columns of the roster, with their published names.
@@ -91,21 +89,42 @@ def enrolment_roster(users: DataFrame, enrolments: DataFrame, methods: DataFrame
     Epochs in columns named ``*time*`` become UTC timestamps with 0 as NULL;
     ``enrol_startdate`` / ``enrol_enddate`` stay epochs.
     """
-    roster = users_with_enrolments(users, enrolments, methods, roles)
+    return with_defaults(users_with_enrolments(users, enrolments, methods, roles))
+
+
+def with_defaults(roster: DataFrame) -> DataFrame:
     roster = roster.fillna({"role_name": NO_ROLE, "enrol_courseid": 0})
     return roster.select(*[epoch_to_timestamp_or_null(c).alias(c) if "time" in c else F.col(c)
                            for c in roster.columns])
 
 
+def _selected(table: str, mapping: dict[str, str]) -> str:
+    return ", ".join(f"{table}.{column} AS {name}" for column, name in mapping.items())
+
+
+# The joins of users_with_enrolments as one statement, so that a database answers from one
+# consistent state of its four tables, even while people enrol.
+ROSTER_QUERY = f"""
+SELECT {_selected("u", USER_COLUMNS)}, {_selected("ue", ENROLMENT_COLUMNS)},
+       {_selected("en", METHOD_COLUMNS)}, r.shortname AS role_name
+FROM mdl_user u
+LEFT JOIN mdl_user_enrolments ue ON ue.userid = u.id
+LEFT JOIN mdl_enrol en ON en.id = ue.enrolid
+LEFT JOIN mdl_role r ON r.id = en.roleid
+WHERE u.deleted <> 1 AND u.suspended <> 1
+"""
+
+
 def run_enrolment_roster(spark: SparkSession, source: str | JdbcSource,
                          target: str | JdbcTarget | None = None) -> DataFrame:
     """The roster; with ``target``, also published there as ``enrolment_roster``
-    (replacing it)."""
-    from learnlytics.sinks.publish import publish_report
-    roster = enrolment_roster(read_table(spark, source, "mdl_user"),
-                              read_table(spark, source, "mdl_user_enrolments"),
-                              read_table(spark, source, "mdl_enrol"),
-                              read_table(spark, source, "mdl_role"))
+    (replacing it). A database gets one statement for all four tables; a folder of landed
+    tables is a snapshot already."""
+    if isinstance(source, JdbcSource):
+        roster = with_defaults(source.query(spark, ROSTER_QUERY))
+    else:
+        roster = enrolment_roster(*[read_table(spark, source, t) for t in (
+            "mdl_user", "mdl_user_enrolments", "mdl_enrol", "mdl_role")])
     return publish_report(roster, "users", target, "enrolment_roster")
 
 
@@ -252,12 +271,12 @@ def dangling_enrolments(enrolments, methods, users) -> DataFrame:
 def run_dangling_enrolments(spark: SparkSession, source: str | JdbcSource,
                             target: str | JdbcTarget | None = None) -> DataFrame:
     """Write the dangling enrolment rows to the quarantine table
-    ``dangling_enrolments`` under ``target`` (replacing it; a new folder under the
-    shared folder by default) and return the table."""
+    ``dangling_enrolments`` under ``target`` (the source's reports folder by default),
+    replacing it, and return the table."""
     flagged = dangling_enrolments(read_table(spark, source, "mdl_user_enrolments"),
                                   read_table(spark, source, "mdl_enrol"),
                                   read_table(spark, source, "mdl_user"))
-    target = target or scratch_path(spark, f"quarantine-{uuid.uuid4().hex}")
+    target = target or reports_folder(spark, source)
     publish(flagged, target, "dangling_enrolments", "overwrite")
     return read_published(spark, target, "dangling_enrolments")
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from learnlytics.functions.codes import decode_context_level
 from learnlytics.functions.time import epoch_to_local_time, epoch_to_timestamp, month_start, utc_day, week_start
 from learnlytics.operators.events import distinct_events, event_days, known_user, longest_streaks, sessionize
-from learnlytics.operators.ordering import prior_running_max
+from learnlytics.operators.ordering import neighbour_in_order, prior_running_max
+from learnlytics.sinks.publish import publish, read_published, reports_folder
 from learnlytics.sources.tables import JdbcSource, read_table
 
 LOG = "mdl_logstore_standard_log"
@@ -160,6 +161,31 @@ def run_quiz_attempt_completion(spark: SparkSession, source: str | JdbcSource) -
     return quiz_attempt_completion(_log(spark, source))
 
 
+def activity_transitions(log: DataFrame, width: int = 86_400) -> DataFrame:
+    """Which activity users open after which in each course, with the share that each step
+    has of all steps from its first activity.
+
+    A user's views in a course are ordered by time, then id; a view and the next one of
+    another activity are a step. Views are cut into time buckets of ``width`` seconds, so a
+    user with many events is spread over tasks.
+    """
+    views = distinct_events(
+        log.where((F.col("contextlevel") == ACTIVITY_CONTEXT) & (F.col("action") == VIEW_ACTION) & (F.col("userid") != 0))
+        .select("id", "userid", "courseid", "timecreated", F.col("contextinstanceid").alias("activity")))
+    followed = neighbour_in_order(views, ["userid", "courseid"], "timecreated", "id", ["activity"], "next", width)
+    steps = (followed.where(F.col("activity") != F.col("next_activity"))
+             .groupBy("courseid", F.col("activity").alias("from_activity"), F.col("next_activity").alias("to_activity"), "userid")
+             .agg(F.count(F.lit(1)).alias("steps"))
+             .groupBy("courseid", "from_activity", "to_activity")
+             .agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("users")))
+    leaving = Window.partitionBy("courseid", "from_activity")
+    return steps.withColumn("share", F.col("steps") / F.sum("steps").over(leaving))
+
+
+def run_activity_transitions(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    return activity_transitions(_log(spark, source))
+
+
 def resource_popularity(log: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` most viewed activities of each course."""
     views = (log.where((F.col("contextlevel") == ACTIVITY_CONTEXT) & (F.col("action") == VIEW_ACTION))
@@ -230,13 +256,8 @@ def log_dedup(log: DataFrame) -> DataFrame:
 
 def run_log_dedup(spark: SparkSession, source: str | JdbcSource, target: str | None = None) -> DataFrame:
     """Write the de-duplicated log as table ``log_dedup`` under ``target``
-    (replacing the previous copy; a new folder under the shared folder by
-    default) and return it."""
-    import uuid
-
-    from learnlytics.session import scratch_path
-    from learnlytics.sinks.publish import publish, read_published
+    (the source's reports folder by default), replacing the previous copy, and return it."""
     result = log_dedup(_log(spark, source))
-    target = target or scratch_path(spark, f"log-dedup-{uuid.uuid4().hex}")
+    target = target or reports_folder(spark, source)
     publish(result, target, "log_dedup", "overwrite")
     return read_published(spark, target, "log_dedup")

@@ -20,7 +20,7 @@ from learnlytics.plans.courses import run_course_dimension, run_course_dimension
 from learnlytics.plans.enrolments import run_enrolment_roster
 from learnlytics.session import scratch_path
 from learnlytics.sources.schema import require_sources
-from learnlytics.sinks.publish import JdbcTarget, published_types, read_published
+from learnlytics.sinks.publish import JdbcTarget, published_types, read_published, reports_folder
 from learnlytics.sources.tables import JdbcSource
 
 # Report label -> published table name.
@@ -71,6 +71,38 @@ def refresh(spark: SparkSession, source: str | JdbcSource, target: str | JdbcTar
     return counts
 
 
+def publish_course_dimension(spark: SparkSession, source: str | JdbcSource,
+                             target: str | JdbcTarget | None = None) -> DataFrame:
+    """Replace the published course table and return its rows. This and the other reports
+    below go to the source's own reports folder (:func:`reports_folder`) by default."""
+    return run_course_dimension(spark, source, target=target or reports_folder(spark, source))
+
+
+def publish_course_dimension_v2(spark: SparkSession, source: str | JdbcSource,
+                                target: str | JdbcTarget | None = None) -> DataFrame:
+    """Replace the published course table with three ancestor levels and return its rows."""
+    return run_course_dimension_v2(spark, source, target=target or reports_folder(spark, source))
+
+
+def publish_enrolment_roster(spark: SparkSession, source: str | JdbcSource,
+                             target: str | JdbcTarget | None = None) -> DataFrame:
+    """Replace the published roster and return its rows."""
+    return run_enrolment_roster(spark, source, target=target or reports_folder(spark, source))
+
+
+def publish_course_activity(spark: SparkSession, source: str | JdbcSource,
+                            target: str | JdbcTarget | None = None) -> DataFrame:
+    """Replace the published activity report, with names from the published course table,
+    and return its rows."""
+    return run_course_activity(spark, source, target=target or reports_folder(spark, source))
+
+
+def publish_conference_events(spark: SparkSession, source: str | JdbcSource,
+                              target: str | JdbcTarget | None = None, mode: str = "append") -> DataFrame:
+    """Append the log's conference events to the published table and return them."""
+    return run_conference_events(spark, source, target=target or reports_folder(spark, source), mode=mode)
+
+
 def run_analytics_refresh(spark: SparkSession, source: str | JdbcSource,
                           target: str | JdbcTarget | None = None) -> DataFrame:
     """Publish the five reports into ``target`` (a new folder under the shared

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.session import scratch_path
+from learnlytics.sinks.publish import reports_folder
 from learnlytics.sources.schema import check_sources
 from learnlytics.sources.snapshot import land_snapshot, profile_source
 from learnlytics.sources.tables import JdbcSource
@@ -14,9 +12,9 @@ from learnlytics.sources.tables import JdbcSource
 
 def run_source_snapshot_load(spark: SparkSession, source: str | JdbcSource,
                              target: str | None = None) -> DataFrame:
-    """Land all raw tables under ``target`` (a new folder under the shared folder
-    by default); one row per table with the rows and columns landed."""
-    target = target or scratch_path(spark, f"snapshot-{uuid.uuid4().hex}")
+    """Land all raw tables under ``target`` (by default a folder beside the source's
+    reports), replacing those landed before; one row per table with the rows and columns landed."""
+    target = target or f"{reports_folder(spark, source)}-snapshot"
     return land_snapshot(spark, source, target)
 
 

@@ -8,6 +8,7 @@ database, replacing or appending.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from learnlytics.session import shared_dir
+from learnlytics.sources.tables import JdbcSource
+
 TIMESTAMP, BIGINT, TEXT = "timestamp", "bigint", "text"
 
 # Columns that the stats and conference rule publish as bigint.
@@ -145,6 +149,14 @@ def table_exists(spark: SparkSession, target: str | JdbcTarget, table: str) -> b
         return False
 
 
+def reports_folder(spark: SparkSession, source: str | JdbcSource) -> str:
+    """Where the reports of a source are published unless a job is told otherwise: always
+    the same folder beside the cluster's checkpoints, one for each source."""
+    name = source.url if isinstance(source, JdbcSource) else source.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/reports-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
 def publish_report(df: DataFrame, report: str, target: str | JdbcTarget | None, table: str,
                    mode: str = "overwrite") -> DataFrame:
     """With a ``target``, publish ``df`` there with ``report``'s name-driven types;

@@ -20,8 +20,15 @@ STATS_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("id", _L), ("courseid", _L), ("userid", _L), ("roleid", _L), ("timeend", _L),
     ("statsreads", _L), ("statswrites", _L), ("stattype", _S)]])
 
+# Changes of enrolments: their order, time and kind, then the enrolment's columns.
+ENROLMENT_CHANGES_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("seq", _L), ("changed_at", _L), ("deleted", _I), ("id", _L), ("status", _L), ("enrolid", _L), ("userid", _L),
+    ("timestart", _L), ("timeend", _L), ("modifierid", _L), ("timecreated", _L), ("timemodified", _L)]])
+
 TABLE_SCHEMAS = {
     "mdl_logstore_standard_log": LOG_SCHEMA,
+    "mdl_logstore_mobile_log": LOG_SCHEMA,
+    "mdl_user_enrolments_changes": ENROLMENT_CHANGES_SCHEMA,
     "mdl_stats_user_monthly": STATS_SCHEMA,
     "mdl_stats_user_weekly": STATS_SCHEMA,
 }

@@ -5,26 +5,25 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from learnlytics.functions.time import epoch_to_timestamp, lookback_cutoff
-from learnlytics.operators.events import merge_intervals
+from learnlytics.functions.time import epoch_to_timestamp, lookback_cutoff, timestamp_to_epoch, utc_day
+from learnlytics.operators.events import known_user, merge_intervals
 from learnlytics.plans.activity import DEFAULT_AS_OF, DEFAULT_DAYS, course_names
 from learnlytics.plans.conference import merge_conference_events, read_merged_conference_events
 from learnlytics.plans.courses import course_dimension
 from learnlytics.session import scratch_path, shared_dir
 from learnlytics.sinks.publish import read_published, table_exists
-from learnlytics.sinks.versioned import VersionedTable, replace_by
+from learnlytics.sinks.batches import read_batches, replace_partitions, write_batch
 from learnlytics.sources.streams import read_table_stream
 from learnlytics.sources.tables import read_table
 
 LOG = "mdl_logstore_standard_log"
 # How late an event may arrive (behind the newest event seen) and still count. Spark also
-# drops what lies right at a watermark, so the bound of eight days gets a second more, and
-# day starts, which lie up to a day before their events, a whole day.
+# drops what lies right at a watermark, so the bound of eight days gets a second more.
 LATENESS = "8 days 1 second"
-DAY_LATENESS = "9 days"
 LANDED_TABLE = "log"
 QUARANTINE_TABLE = "log_quarantine"
 ID_BLOCK = 1_000_000
@@ -38,7 +37,7 @@ def _folders(spark: SparkSession, name: str, target: str | None, checkpoint: str
     return target, checkpoint
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
     """Give every micro-batch of the input that is there now to ``handler``, which may
     read it several times."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +47,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> N
         finally:
             batch.unpersist()
 
-    query = (stream.writeStream.outputMode(mode).foreachBatch(handle)
+    query = (stream.writeStream.outputMode("append").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -64,7 +63,7 @@ def stream_conference_events(spark: SparkSession, log_stream: DataFrame, target:
     """Merge each micro-batch of log rows into the conference table by log id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_conference_events(spark, batch, target)
-    _run(log_stream, handle, checkpoint)
+    run_batches(log_stream, handle, checkpoint)
 
 
 def run_conference_events_stream(spark: SparkSession, source: str, target: str | None = None,
@@ -86,9 +85,7 @@ def stream_log_ingest(spark: SparkSession, log_stream: DataFrame, target: str, c
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("id").isNull() | F.col("timecreated").isNull())
-        (bad.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(f"{target}/{QUARANTINE_TABLE}"))
+        write_batch(bad, f"{target}/{QUARANTINE_TABLE}", batch_id)
         good = (batch.where(F.col("id").isNotNull() & F.col("timecreated").isNotNull())
                 .dropDuplicates(["id"]).withColumn("id_block", F.floor(F.col("id") / ID_BLOCK)))
         if table_exists(spark, target, LANDED_TABLE):
@@ -97,7 +94,7 @@ def stream_log_ingest(spark: SparkSession, log_stream: DataFrame, target: str, c
                        .where(F.col("id_block").between(first, last)).select("id_block", "id"))
             good = good.join(present, ["id_block", "id"], "left_anti")
         good.write.mode("append").partitionBy("id_block").parquet(f"{target}/{LANDED_TABLE}")
-    _run(log_stream, handle, checkpoint)
+    run_batches(log_stream, handle, checkpoint)
 
 
 def run_log_stream_ingest(spark: SparkSession, source: str, target: str | None = None,
@@ -108,60 +105,53 @@ def run_log_stream_ingest(spark: SparkSession, source: str, target: str | None =
     return landed.select(*[c for c in read_table(spark, source, LOG).columns])
 
 
-# -- keyed counts --------------------------------------------------------------
+# -- counts --------------------------------------------------------------------
 
-def _keep_counts(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, schema: str,
-                 keys: list[str], part: Column) -> DataFrame:
-    """Keep the newest count of every key in a table under ``root``, and return its rows."""
-    table = VersionedTable(spark, root, schema, part)
-    _run(stream, lambda batch, batch_id: table.merge(batch, batch_id, replace_by(keys)), checkpoint, mode="update")
-    return table.read()
+def counted_events(log_stream: DataFrame) -> DataFrame:
+    """Each event once, without those that arrive too late to count."""
+    return _event_time(log_stream).withWatermark("_ts", LATENESS).dropDuplicates(["id", "_ts"])
 
 
-def hourly_counts_stream(log_stream: DataFrame) -> DataFrame:
-    """Distinct events per UTC hour and component, updated as events arrive."""
-    events = (_event_time(log_stream).withWatermark("_ts", LATENESS)
-              .dropDuplicates(["id", "_ts"]))
-    return (events.groupBy(F.window("_ts", "1 hour"), "component")
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select(epoch_to_timestamp(F.unix_seconds(F.col("window.start"))).alias("window_start"),
-                    "component", "events"))
+HOURLY_SCHEMA = "window_start timestamp_ntz, component string, events long"
+
+
+def stream_hourly_counts(spark: SparkSession, log_stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Write each batch's new events per UTC hour and component."""
+    hour = epoch_to_timestamp(F.floor(F.col("timecreated") / 3600) * 3600).alias("window_start")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(hour, "component").agg(F.count(F.lit(1)).alias("events")), target, batch_id)
+    run_batches(counted_events(log_stream), handle, checkpoint)
 
 
 def run_log_stream_hourly_counts(spark: SparkSession, source: str, target: str | None = None,
                                  checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Events per hour and component, added up over all batches so far."""
     target, checkpoint = _folders(spark, "hourly-counts", target, checkpoint)
-    return _keep_counts(spark, hourly_counts_stream(read_table_stream(spark, source, LOG, files_per_batch)),
-                        target, checkpoint, "window_start timestamp_ntz, component string, events long",
-                        ["window_start", "component"], F.unix_date(F.to_date("window_start")))
+    stream_hourly_counts(spark, read_table_stream(spark, source, LOG, files_per_batch), target, checkpoint)
+    return (read_batches(spark, target, HOURLY_SCHEMA).groupBy("window_start", "component")
+            .agg(F.sum("events").alias("events")))
 
 
-def daily_events_stream(log_stream: DataFrame) -> DataFrame:
-    events = (_event_time(log_stream).withWatermark("_ts", LATENESS).dropDuplicates(["id", "_ts"]))
-    return (events.groupBy(F.window("_ts", "1 day")).agg(F.count(F.lit(1)).alias("events"))
-            .select(F.to_date(epoch_to_timestamp(F.unix_seconds(F.col("window.start")))).alias("day"), "events"))
+DAILY_SCHEMA = "day date, userid long, events long"
 
 
-def daily_users_stream(log_stream: DataFrame) -> DataFrame:
-    days = (log_stream.where(F.col("userid") != 0)
-            .withColumn("_day", F.timestamp_seconds(F.floor(F.col("timecreated") / 86400) * 86400))
-            .withWatermark("_day", DAY_LATENESS).dropDuplicates(["userid", "_day"]))
-    return (days.groupBy("_day").agg(F.count(F.lit(1)).alias("users"))
-            .select(F.to_date(epoch_to_timestamp(F.unix_seconds("_day"))).alias("day"), "users"))
+def stream_daily_activity(spark: SparkSession, log_stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Write each batch's new events per UTC day and user."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(utc_day("timecreated").alias("day"), "userid")
+                    .agg(F.count(F.lit(1)).alias("events")), target, batch_id)
+    run_batches(counted_events(log_stream), handle, checkpoint)
 
 
 def run_daily_active_users_stream(spark: SparkSession, source: str, target: str | None = None,
                                   checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Daily distinct known users and events, kept by two streaming aggregations
-    (events de-duplicated by id, users by user and day) and joined on day."""
+    """Daily distinct known users and events. Both come from the same events, each of which
+    counts or is too late once and for all."""
     target, checkpoint = _folders(spark, "daily-active", target, checkpoint)
-    month = F.unix_date(F.trunc("day", "month"))
-    events = _keep_counts(spark, daily_events_stream(read_table_stream(spark, source, LOG, files_per_batch)),
-                          f"{target}/events", f"{checkpoint}/events", "day date, events long", ["day"], month)
-    users = _keep_counts(spark, daily_users_stream(read_table_stream(spark, source, LOG, files_per_batch)),
-                         f"{target}/users", f"{checkpoint}/users", "day date, users long", ["day"], month)
-    return (events.join(users, "day", "left")
-            .select("day", F.coalesce("users", F.lit(0)).cast("long").alias("users"), "events"))
+    stream_daily_activity(spark, read_table_stream(spark, source, LOG, files_per_batch), target, checkpoint)
+    return (read_batches(spark, target, DAILY_SCHEMA).groupBy("day")
+            .agg(F.countDistinct(known_user()).alias("users"), F.sum("events").alias("events")))
 
 
 # -- course activity, incrementally --------------------------------------------
@@ -182,10 +172,6 @@ def _activity_deltas(batch: DataFrame, cutoff: int) -> DataFrame:
                  F.count("statswrites").alias("writes_n")))
 
 
-def _add_counters(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.unionByName(new).groupBy(*ACTIVITY_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTER_COLUMNS])
-
-
 def report_rows(counters: DataFrame, dimension: DataFrame) -> DataFrame:
     """The activity report: counters with today's course names, and NULL sums where every
     summed value was NULL."""
@@ -198,35 +184,50 @@ def report_rows(counters: DataFrame, dimension: DataFrame) -> DataFrame:
         "type_stat", names["id"], "course_name", "principal_category", "main_category")
 
 
-def stream_course_activity(spark: SparkSession, stats_stream: DataFrame, root: str, checkpoint: str,
-                           as_of: str | dt.date = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> VersionedTable:
-    """Keep the counters behind the course activity report current.
+STATS_TABLE = "course_activity"
+
 
-    Each batch's rows are totalled per group and added to the stored counters. Sums and
-    counts are additive, so backfilled rows for old periods simply update their group,
-    and only the periods that a batch has rows of are written again. Names are left to
-    :func:`report_rows`, as courses may be renamed at any time.
+def stream_course_activity(spark: SparkSession, stats_stream: DataFrame, dimension: DataFrame, root: str,
+                           checkpoint: str, as_of: str | dt.date = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> None:
+    """Keep the published course activity report under ``root`` current.
+
+    Each batch's rows are totalled per group and kept as counters. Sums and counts are
+    additive, so backfilled rows for old periods simply update their group. The report is
+    partitioned by period (the day that ends it); a batch replaces only the periods that
+    it has rows of, with the course names of the moment.
     """
     cutoff = lookback_cutoff(as_of, days)
-    table = VersionedTable(spark, root, COUNTER_SCHEMA, F.floor(F.col("timeend") / 86400))
-    _run(stats_stream, lambda batch, batch_id: table.merge(_activity_deltas(batch, cutoff), batch_id, _add_counters),
-         checkpoint)
-    return table
+    folder = f"{root}/counters"
+    report = StructType([*report_rows(spark.createDataFrame([], COUNTER_SCHEMA), dimension).schema]).add("period", "long")
+    replace_partitions(spark.createDataFrame([], report), f"{root}/{STATS_TABLE}", "period")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_activity_deltas(batch, cutoff), folder, batch_id)
+        periods = [row.timeend for row in batch.where(F.col("timeend") > cutoff).select("timeend").distinct().collect()]
+        same_days = sorted({period // 86400 for period in periods})
+        counters = (read_batches(spark, folder, COUNTER_SCHEMA).where(F.floor(F.col("timeend") / 86400).isin(same_days))
+                    .groupBy(*ACTIVITY_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTER_COLUMNS]))
+        period = F.floor(timestamp_to_epoch("timeend") / 86400)
+        replace_partitions(report_rows(counters, dimension).withColumn("period", period).hint("rebalance", "period"),
+                           f"{root}/{STATS_TABLE}", "period")
+    run_batches(stats_stream, handle, checkpoint)
 
 
 def run_course_activity_incremental(spark: SparkSession, source: str, target: str | None = None,
                                     checkpoint: str | None = None, files_per_batch: int = 1,
                                     as_of: str | dt.date = DEFAULT_AS_OF,
                                     days: int = DEFAULT_DAYS) -> DataFrame:
+    """Bring the published activity report up to date with new counter rows, and return it."""
     target, checkpoint = _folders(spark, "activity-incremental", target, checkpoint)
     monthly = read_table_stream(spark, source, "mdl_stats_user_monthly", files_per_batch).withColumn(
         "type_stat", F.lit("monthly"))
     weekly = read_table_stream(spark, source, "mdl_stats_user_weekly", files_per_batch).withColumn(
         "type_stat", F.lit("weekly"))
-    table = stream_course_activity(spark, monthly.unionByName(weekly), target, checkpoint, as_of, days)
     dimension = course_dimension(read_table(spark, source, "mdl_course"),
                                  read_table(spark, source, "mdl_course_categories"), 2)
-    return report_rows(table.read(), dimension)
+    stream_course_activity(spark, monthly.unionByName(weekly), dimension, target, checkpoint, as_of, days)
+    schema = report_rows(spark.createDataFrame([], COUNTER_SCHEMA), dimension).schema
+    return spark.read.schema(schema).parquet(f"{target}/{STATS_TABLE}").select(*schema.names)
 
 
 # -- user sessions -------------------------------------------------------------
@@ -252,6 +253,27 @@ def _merge_session_batch(stored: DataFrame, events: DataFrame, gap: int) -> Data
     return merged.unionByName(stored.join(users, "userid", "left_anti"))
 
 
+OPEN_SCHEMA = f"{SESSION_SCHEMA}, written long"
+
+
+def _open_sessions(spark: SparkSession, root: str, batch_id: int | None = None) -> tuple[DataFrame, int | None]:
+    """The sessions left open by the batch before ``batch_id``, by default by the newest, and
+    the time of the newest event so far.
+
+    Open sessions lie in two folders that batches write in turn, so the state that a batch
+    started from is there until the batch after it. A row without a user marks which batch
+    a folder is from, and the newest time.
+    """
+    marks = {}
+    for turn in (0, 1):
+        if table_exists(spark, root, f"open_sessions_{turn}"):
+            rows = spark.read.schema(OPEN_SCHEMA).parquet(f"{root}/open_sessions_{turn}")
+            mark = rows.where("userid IS NULL").first()
+            if mark and (batch_id is None or mark.written < batch_id):
+                marks[mark.written] = rows.where("userid IS NOT NULL").drop("written"), mark["_end"]
+    return marks[max(marks)] if marks else (spark.createDataFrame([], SESSION_SCHEMA), None)
+
+
 def stream_user_sessions(spark: SparkSession, log_stream: DataFrame, root: str, checkpoint: str,
                          gap: int = 1800) -> DataFrame:
     """Keep every user's sessions current as events arrive, and return them all.
@@ -262,31 +284,19 @@ def stream_user_sessions(spark: SparkSession, log_stream: DataFrame, root: str,
     session that ended more than the lateness bound plus ``gap`` before the newest event
     of earlier batches can't change any more. It moves to ``<root>/closed_sessions``,
     once. What a batch writes again is thus bounded by the sessions of some eight days.
-
-    Sessions closed by batch ``b`` lie in partition ``batch=b``, which is written before
-    the batch is committed and rewritten if it is replayed.
     """
-    events = (_event_time(log_stream.where(F.col("userid") != 0)).withWatermark("_ts", LATENESS)
-              .dropDuplicates(["id", "_ts"]))
-    table = VersionedTable(spark, f"{root}/sessions", SESSION_SCHEMA)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        stored = table.read(table.latest_version(below=batch_id))
-        newest = stored.agg(F.max("_end")).first()[0]
+        stored, newest = _open_sessions(spark, root, batch_id)
         sessions = _merge_session_batch(stored, batch, gap).persist()
         closed = F.lit(False) if newest is None else F.col("_end") < newest - LATENESS_SECONDS - gap
-        (sessions.where(closed).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(f"{root}/{CLOSED_SESSIONS}"))
-        table.replace(sessions.where(~closed), batch_id)
+        write_batch(sessions.where(closed), f"{root}/{CLOSED_SESSIONS}", batch_id)
+        latest = max(t for t in (newest, sessions.agg(F.max("_end")).first()[0], 0) if t is not None)
+        mark = spark.createDataFrame([(None, None, latest, None, None)], SESSION_SCHEMA)
+        (sessions.where(~closed).unionByName(mark).withColumn("written", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{root}/open_sessions_{batch_id % 2}"))
         sessions.unpersist()
-    _run(events, handle, checkpoint)
-    sessions = table.read()
-    if table_exists(spark, root, CLOSED_SESSIONS):
-        sessions = sessions.unionByName(read_published(spark, root, CLOSED_SESSIONS).drop("batch"))
-    return sessions
+    run_batches(counted_events(log_stream.where(F.col("userid") != 0)), handle, checkpoint)
+    return _open_sessions(spark, root)[0].unionByName(read_batches(spark, f"{root}/{CLOSED_SESSIONS}", SESSION_SCHEMA))
 
 
 def run_user_sessions_stream(spark: SparkSession, source: str, target: str | None = None,

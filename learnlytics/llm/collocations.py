@@ -39,8 +39,8 @@ LEAST = 30
 COVERED = 80  # per cent of a phrase's occurrences that make a longer phrase stand for it
 TOP = 2000
 NO_LANGUAGE = "und"
-SHARE_PHRASES = 1 << 25
-ROW_WORDS = 1 << 21  # numbers in one row of the written texts
+SHARE_PHRASES = 1 << 24
+ROW_WORDS = 1 << 20  # numbers in one row of the written texts
 KNOWN_WORDS = 1 << 20  # words whose numbers a task remembers
 COUNTED_WORDS = 1 << 18
 
@@ -162,9 +162,9 @@ class Summary:
         self.parts, self.waiting = [], 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.parts.append((keys, counts.astype(np.int64)))
+        self.parts.append((keys.copy(), counts.astype(np.int64)))
         self.waiting += len(keys)
-        if self.waiting > 2 * self.capacity + (1 << 20):
+        if self.waiting > 2 * self.capacity + (1 << 18):
             self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
@@ -190,18 +190,18 @@ def frequent_slots(texts: DataFrame, shares: int, least: int) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.column("numbers")):
             numbers = np.frombuffer(row.as_buffer(), "<u4")
-            found = np.concatenate([slots(mixed(*phrases_of(numbers, size)), shares) for size in range(2, LONGEST + 1)])
-            keys, counts = np.unique(found, return_counts=True)
-            share = (keys >> WORD).astype(np.int64)
-            starts = np.flatnonzero(np.diff(share, prepend=-1))
-            ends = np.append(starts[1:], len(keys))
-            masses = np.add.reduceat(counts, starts) if len(starts) else counts
-            rows = [(keys[a:b].astype("<u4").tobytes(), counts[a:b].astype("<u4").tobytes()) for a, b in zip(starts, ends)]
-            # The shares' masses come in rows of their own, which are sorted before the counts.
-            yield pa.RecordBatch.from_pydict({
-                "share": np.tile(share[starts], 2), "mass": np.append(masses, np.zeros_like(masses)),
-                "keys": pa.array([None] * len(rows) + [k for k, _ in rows], pa.binary()),
-                "counts": pa.array([None] * len(rows) + [c for _, c in rows], pa.binary())})
+            for size in range(2, LONGEST + 1):
+                keys, counts = np.unique(slots(mixed(*phrases_of(numbers, size)), shares), return_counts=True)
+                share = (keys >> WORD).astype(np.int64)
+                starts = np.flatnonzero(np.diff(share, prepend=-1))
+                ends = np.append(starts[1:], len(keys))
+                masses = np.add.reduceat(counts, starts) if len(starts) else counts
+                packs = [[values[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)] for values in (keys, counts)]
+                # The shares' masses come in rows of their own, which are sorted before the counts.
+                none = [None] * len(starts)
+                yield pa.RecordBatch.from_pydict({
+                    "share": np.tile(share[starts], 2), "mass": np.append(masses, np.zeros_like(masses)),
+                    "keys": pa.array(none + packs[0], pa.binary()), "counts": pa.array(none + packs[1], pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share, mass, summary = None, 0, None
@@ -209,16 +209,15 @@ def frequent_slots(texts: DataFrame, shares: int, least: int) -> DataFrame:
         def found() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"key": summary.frequent(least).astype(np.int64) | share << 32})
 
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            if row["share"] != share:
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            if row[0].as_py() != share:
                 if summary:
                     yield found()
-                share, mass, summary = row["share"], 0, None
-            if row["keys"] is None:
-                mass += row["mass"]
-                continue
-            summary = summary or Summary(mass // least + 1)
-            summary.add(np.frombuffer(row["keys"], "<u4"), np.frombuffer(row["counts"], "<u4"))
+                share, mass, summary = row[0].as_py(), 0, None
+            mass += row[1].as_py()
+            if row[2].is_valid:
+                summary = summary or Summary(mass // least + 1)
+                summary.add(*(np.frombuffer(column.as_buffer(), "<u4") for column in row[2:]))
         if summary:
             yield found()
 

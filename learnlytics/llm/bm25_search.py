@@ -9,10 +9,16 @@ results merge into the exact top k.
 
 The queries' weighted terms lie in a lookup table, which the tasks of all shards map; no
 query passes through the driver.
+
+Shards are searched in turns, each with about as many shards as all before it. The k-th
+best scores so far are the least that the next turn's shards need to report, so a query
+gives some ``top`` results in each turn instead of in each shard.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +26,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from learnlytics.llm.batches import encoded, id_and_text, text_slices, words
-from learnlytics.llm.lookup import write_lookup
+from learnlytics.llm.lookup import LookupTable, write_lookup
 from learnlytics.llm.numbering import numbered
-from learnlytics.session import shared_dir
+from learnlytics.session import scratch_path, shared_dir
 from learnlytics.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -33,6 +40,7 @@ BLOCK_DOCS = 64
 SHARD_BYTES = 16 << 20
 QUERIES_AT_ONCE = 1 << 16  # a task remembers the k-th best score of as many
 FIRST_BLOCKS = 4
+FIRST_SHARDS = 8
 
 
 def term_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +170,12 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, id_col: str = "d
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    index = build_index(id_and_text(docs, id_col, text_col)).checkpoint()
+    # Half of the shards have turn 0, which comes last, a quarter turn 1, and so on.
+    share = (F.pmod(F.xxhash64("doc_ids"), F.lit(1 << 30)) + 1) / float(1 << 30)
+    folder = scratch_path(spark, f"search-index-{uuid.uuid4().hex}")
+    built = build_index(id_and_text(docs, id_col, text_col))
+    built.withColumn("turn", F.floor(-F.log2(share)).cast("int")).write.partitionBy("turn").parquet(folder)
+    index = spark.read.schema(StructType([*built.schema]).add("turn", "integer")).parquet(folder)
     n_docs, n_words = index.agg(F.coalesce(F.sum(F.size("doc_ids")), F.lit(0)), F.sum("n_words")).first()
     mean_words = (n_words or 0) / max(n_docs, 1)
     terms = query_terms(id_and_text(queries, id_col, text_col)).checkpoint()
@@ -175,28 +188,37 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, id_col: str = "d
     n_queries = names.count()
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"key long, doc_id {id_type}, score double"
-    results = spark.createDataFrame([], schema)
-    for begin in range(0, n_queries, QUERIES_AT_ONCE):
-        keys = range(begin, min(begin + QUERIES_AT_ONCE, n_queries))
+    order = Window.partitionBy("key").orderBy(F.desc("score"), "doc_id")
 
-        def find(batches: Iterator[pa.RecordBatch], keys=keys) -> Iterator[pa.RecordBatch]:
+    def search_shards(shards: DataFrame, keys: range, known: LookupTable | None) -> DataFrame:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = np.zeros(len(keys))
-            for batch in batches:
-                for row in batch.to_pylist():
-                    shard, ids = Shard(row, mean_words), np.array(row["doc_ids"])
-                    out = []
-                    for number, key in enumerate(keys):
-                        found, scores = shard.search(*table.group(key, "term", "weight"), top, least[number])
-                        order = np.lexsort((ids[found], -scores))[:top]
-                        if len(order) == top:
-                            least[number] = max(least[number], scores[order[-1]] * (1 - 1e-9))
-                        out.append((np.full(len(order), key), ids[found[order]], scores[order]))
-                    yield pa.RecordBatch.from_pydict(dict(zip(("key", "doc_id", "score"), map(np.concatenate, zip(*out)))))
-
-        results = results.union(index.mapInArrow(find, schema))
-    best = Window.partitionBy("key").orderBy(F.desc("score"), "doc_id")
-    return (results.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(names, "key")
-            .select(F.col("name").alias("query_id"), "rank", "doc_id", "score"))
+            if known:
+                least = known.values(np.arange(keys.start, keys.stop), "score")[1] * (1 - 1e-9)
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                shard, ids = Shard(row, mean_words), np.array(row["doc_ids"])
+                out = []
+                for number, key in enumerate(keys):
+                    found, scores = shard.search(*table.group(key, "term", "weight"), top, least[number])
+                    best = np.lexsort((ids[found], -scores))[:top]
+                    if len(best) == top:
+                        least[number] = max(least[number], scores[best[-1]] * (1 - 1e-9))
+                    out.append((np.full(len(best), key), ids[found[best]], scores[best]))
+                yield pa.RecordBatch.from_pydict(dict(zip(("key", "doc_id", "score"), map(np.concatenate, zip(*out)))))
+
+        return shards.drop("turn").mapInArrow(find, schema)
+
+    turns = max(0, int(math.log2(max(1, index.count()) / FIRST_SHARDS)))
+    results, known = spark.createDataFrame([], f"{schema}, rank int"), None
+    for turn in range(turns, -1, -1):
+        shards = index.where(F.col("turn") >= turn if turn == turns else F.col("turn") == turn)
+        found = results.drop("rank")
+        for begin in range(0, n_queries, QUERIES_AT_ONCE):
+            found = found.union(search_shards(shards, range(begin, min(begin + QUERIES_AT_ONCE, n_queries)), known))
+        results = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).checkpoint()
+        if turn:
+            known = write_lookup(results.where(F.col("rank") == top).select("key", "score"), "least-scores", {"score": "<f8"})
+    return results.join(names, "key").select(F.col("name").alias("query_id"), "rank", "doc_id", "score")
 
 
 def run_bm25_search(spark: SparkSession, source: str) -> DataFrame:

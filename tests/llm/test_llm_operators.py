@@ -284,3 +284,12 @@ def test_search_in_shards_without_the_words(spark):
     from learnlytics.llm.bm25_search import search
     docs = spark.createDataFrame([(1, "alpha"), (2, "beta")], "doc_id long, text string").repartitionByRange(2, "doc_id")
     assert {(r.query_id, r["rank"], r.doc_id) for r in search(docs, docs).collect()} == {(1, 1, 1), (2, 1, 2)}
+
+
+def test_search_in_turns_matches_a_search_of_all_shards(spark, docs, monkeypatch):
+    monkeypatch.setattr(bm25_search, "FIRST_SHARDS", 1)
+    many = docs.where("doc_id != 7").repartition(12).checkpoint()
+    turns = [tuple(r) for r in bm25_search.search(many, docs.where("doc_id != 7"), top=3).orderBy("query_id", "rank").collect()]
+    monkeypatch.setattr(bm25_search, "FIRST_SHARDS", 100)
+    whole = [tuple(r) for r in bm25_search.search(many, docs.where("doc_id != 7"), top=3).orderBy("query_id", "rank").collect()]
+    assert [r[:3] for r in turns] == [r[:3] for r in whole] and len(whole) > 30

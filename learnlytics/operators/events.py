@@ -103,3 +103,28 @@ def merge_intervals(rows: DataFrame, gap: int = SESSION_GAP, width: int = 86_400
     opened = prior.withColumn("_open", F.when(
         F.col("_reach").isNull() | (F.col("_start") - F.col("_reach") > gap), F.col("_start")))
     return running_max_in_order(opened, ["userid"], "_start", "_tie", "_open", "_session", width)
+
+
+def time_spent(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Seconds that each known user spent in each course, with their events and active days.
+
+    An event lasts until the user's next one, in whatever course, unless that is more than
+    ``gap`` seconds away (at most a day); then it lasts no time. Events are dealt out once,
+    by user and UTC day. A day's last event looks for the first of the day after in the
+    table of daily sums.
+    """
+    time = F.col("timecreated")
+    in_day = Window.partitionBy("userid", "_day").orderBy("timecreated", "id")
+    tomorrow = Window.partitionBy("userid").orderBy("_day").rangeBetween(1, 1)
+    wait = F.col("_next") - time
+    daily = (log.where(F.col("userid") != 0)
+             .select("id", "userid", "courseid", "timecreated", F.floor(time / F.lit(86_400)).alias("_day"))
+             .repartition("userid", "_day").dropDuplicates(["userid", "_day", "id"])
+             .withColumn("_next", F.lead(time).over(in_day))
+             .groupBy("userid", "_day", "courseid")
+             .agg(F.sum(F.when(wait <= gap, wait).otherwise(0)).alias("_seconds"), F.count(F.lit(1)).alias("_events"),
+                  F.min(time).alias("_first"), F.max(F.when(F.col("_next").isNull(), time)).alias("_last")))
+    overnight = F.min("_first").over(tomorrow) - F.col("_last")
+    return (daily.withColumn("_overnight", overnight).groupBy("userid", "courseid")
+            .agg(F.sum(F.col("_seconds") + F.when(F.col("_overnight") <= gap, F.col("_overnight")).otherwise(0)).alias("seconds"),
+                 F.sum("_events").alias("events"), F.count(F.lit(1)).alias("active_days")))

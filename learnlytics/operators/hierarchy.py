@@ -161,3 +161,27 @@ def orphaned_categories(categories: DataFrame) -> DataFrame:
     return (out.where(F.col("parent_missing") | F.col("missing_ids").isNotNull())
             .select("id", "path", F.coalesce("missing_ids", F.array().cast("array<bigint>")).alias("missing_ids"),
                     "parent_missing"))
+
+
+def chain_ends(nodes: DataFrame, id_col: str, link_col: str) -> DataFrame:
+    """Follow links from every node to the last one: ``id``, ``end`` and ``steps``.
+
+    A node whose link is NULL or names no node is its own end. Nodes whose links run into
+    a circle are left out. Each round doubles the steps taken, so a chain of a million
+    links takes 20 rounds; circles are known by a round in which no node arrives, as the
+    nodes along an unfinished chain would.
+    """
+    known = nodes.select(F.col(id_col).alias("_known"))
+    state = (nodes.join(known, nodes[link_col] == known["_known"], "left")
+             .select(F.col(id_col).alias("id"), F.coalesce("_known", id_col).alias("end"),
+                     F.col("_known").isNotNull().cast("long").alias("steps")).checkpoint())
+    waiting = None
+    while True:
+        ahead = state.select(F.col("id").alias("_at"), F.col("end").alias("_end"), F.col("steps").alias("_steps"))
+        state = (state.join(ahead, state["end"] == ahead["_at"])
+                 .select("id", F.col("_end").alias("end"), (F.col("steps") + F.col("_steps")).alias("steps"),
+                         (F.col("_steps") == 0).alias("arrived")).checkpoint())
+        left = state.where(~F.col("arrived")).count()
+        if left in (0, waiting):
+            return state.where("arrived").drop("arrived")
+        waiting = left

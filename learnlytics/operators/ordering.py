@@ -102,3 +102,22 @@ def running_max_in_order(df: DataFrame, keys: list[str], time_col: str, tie_col:
     joined = d.join(renamed, cond, "left").select(d["*"], renamed["_carried"])
     return (joined.withColumn(out, F.greatest(F.col(out), F.col("_carried")))
             .drop("_bucket", "_carried"))
+
+
+def position_in_order(df: DataFrame, keys: list[str], time_col: str, tie_col: str, out: str = "position",
+                      total: str = "total", width: int = 30 * 86_400) -> DataFrame:
+    """Number the rows of the same ``keys`` from 1 in ``(time_col, tie_col)`` order
+    (``out``), beside how many there are (``total``). Keys and times must not be NULL.
+
+    Rows are numbered within time buckets of ``width`` seconds; the rows of earlier buckets
+    are counted in a table with one row per key and bucket.
+    """
+    bucketed = df.withColumn("_bucket", time_bucket(time_col, width))
+    every = Window.partitionBy(*keys)
+    earlier = every.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+             .select(*keys, "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                     F.sum("_rows").over(every).alias(total)))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(time_col, tie_col)
+    return (bucketed.withColumn(out, F.row_number().over(within)).join(sizes, [*keys, "_bucket"])
+            .withColumn(out, F.col(out) + F.col("_before")).drop("_bucket", "_before"))

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.text import text_to_integer
-from learnlytics.functions.time import epoch_to_timestamp, lookback_cutoff, month_start, utc_day
+from learnlytics.functions.time import (epoch_to_local_time, epoch_to_timestamp, lookback_cutoff, month_start,
+                                        timestamp_to_epoch, utc_day, week_start)
 from learnlytics.operators.ordering import prior_running_max
 from learnlytics.plans.courses import course_dimension, run_course_dimension
 from learnlytics.sources.tables import JdbcSource, read_table
@@ -106,6 +107,40 @@ def run_course_activity(spark: SparkSession, source: str | JdbcSource,
     return publish_report(report, "stats", target, "course_activity")
 
 
+def log_totals(log: DataFrame, cutoff: int, tz: str) -> DataFrame:
+    """Totals like those of the platform's own counters, from the events themselves.
+
+    A month or week ends at midnight in ``tz``; those ending after ``cutoff`` count whole.
+    Events are dealt out once, by course, user and day, and added up there before they
+    count for their month and week. ``total_users`` counts distinct known users.
+    """
+    day = F.to_date(epoch_to_local_time("timecreated", tz))
+    longest_period = 32 * 86_400
+    daily = (log.where((F.col("courseid") != 0) & (F.col("timecreated") > cutoff - longest_period))
+             .select("id", "userid", "courseid", "crud", day.alias("day"))
+             .repartition("courseid", "userid", "day").distinct()
+             .groupBy("courseid", "userid", "day")
+             .agg(F.count_if(F.col("crud") == "r").alias("reads"),
+                  F.count_if(F.col("crud").isin("c", "u", "d")).alias("writes")))
+    ends = {"monthly": F.add_months(month_start("day"), 1), "weekly": F.date_add(week_start("day"), 7)}
+    periods = F.explode(F.array(*[F.struct(F.lit(grain).alias("type_stat"), end.alias("end")) for grain, end in ends.items()]))
+    midnight = F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col("period.end").cast("timestamp_ntz"))
+    return (daily.withColumn("period", periods)
+            .groupBy("courseid", "userid", timestamp_to_epoch(midnight).alias("timeend"), F.col("period.type_stat").alias("type_stat"))
+            .agg(F.sum("reads").alias("reads"), F.sum("writes").alias("writes"))
+            .where(F.col("timeend") > cutoff).groupBy("courseid", "timeend", "type_stat")
+            .agg(F.count_if(F.col("userid") != 0).alias("total_users"), F.sum("reads").alias("statsreads"),
+                 F.sum("writes").alias("statswrites"))
+            .withColumn("stattype", F.lit("activity")))
+
+
+def run_course_activity_from_log(spark: SparkSession, source: str | JdbcSource, as_of: str | dt.date = DEFAULT_AS_OF,
+                                 days: int = DEFAULT_DAYS, tz: str = "America/Bogota") -> DataFrame:
+    """The activity report for sites or periods without the platform's own counters."""
+    totals = log_totals(read_table(spark, source, "mdl_logstore_standard_log"), lookback_cutoff(as_of, days), tz)
+    return attach_courses(totals, _dimension(spark, source, None))
+
+
 def sort_by_reads(report: DataFrame) -> DataFrame:
     """The report in ascending order of ``statsreads``, NULLs last."""
     return report.orderBy(F.asc_nulls_last("statsreads"))

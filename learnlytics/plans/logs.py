@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from learnlytics.functions.codes import decode_context_level
 from learnlytics.functions.time import epoch_to_local_time, epoch_to_timestamp, month_start, utc_day, week_start
-from learnlytics.operators.events import distinct_events, event_days, known_user, longest_streaks, sessionize
+from learnlytics.operators.events import (distinct_events, event_days, known_user, longest_streaks, sessionize,
+                                          time_spent)
 from learnlytics.operators.ordering import neighbour_in_order, prior_running_max
 from learnlytics.sinks.publish import publish, read_published, reports_folder
 from learnlytics.sources.tables import JdbcSource, read_table
@@ -241,6 +242,11 @@ def run_user_sessions(spark: SparkSession, source: str | JdbcSource) -> DataFram
     return user_sessions(_log(spark, source))
 
 
+def run_course_dedication_time(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    """How long each user spent in each course, from the gaps between their events."""
+    return time_spent(_log(spark, source))
+
+
 def user_activity_streaks(log: DataFrame) -> DataFrame:
     return longest_streaks(event_days(log))
 

@@ -59,7 +59,8 @@ def rows_of_spark(df) -> Counter:
 
 def rows_of_duckdb(sql: str, folder: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
-    for name in (*PLATFORM_TABLES, "mdl_user_enrolments_changes", "mdl_logstore_mobile_log"):
+    for name in (*PLATFORM_TABLES, "mdl_user_enrolments_changes", "mdl_logstore_mobile_log",
+                 "mdl_grade_categories", "mdl_grade_items", "mdl_grade_grades"):
         path = table_path(folder, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

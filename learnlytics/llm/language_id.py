@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.llm.batches import ship_package, text_slices
+from learnlytics.session import shared_dir
 from learnlytics.sources.tables import read_table
 
-BUCKETS = 1 << 13
+BUCKETS = 1 << 12
+BLOCK_ROWS = 4096
 SAMPLE_PER_LANGUAGE = 400
 RIDGE = 1e-3
 AMBIGUOUS_MARGIN = 0.2
@@ -40,7 +42,7 @@ def trigram_counts(text: str) -> np.ndarray:
     if len(values) < 3:
         return np.zeros(BUCKETS)
     grams = (values[:-2] << 16) | (values[1:-1] << 8) | values[2:]
-    return np.bincount((grams * np.uint32(2654435761)) >> np.uint32(19), minlength=BUCKETS).astype(float)
+    return np.bincount((grams * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS).astype(float)
 
 
 def features(counts: np.ndarray) -> np.ndarray:
@@ -64,21 +66,38 @@ def codewords(classes: int) -> np.ndarray:
 
 
 class LanguageCoder:
-    """One linear classifier per code bit, and the code that turns bits into languages."""
+    """One linear classifier per code bit, and the code that turns bits into languages.
 
-    def __init__(self, counts: np.ndarray, languages: list[str]):
-        self.languages = sorted(set(languages))
+    ``sample`` returns the labelled rows in blocks of trigram counts and languages, anew
+    at each call. The equations solved have one unknown for each feature, so neither
+    more rows nor more languages enlarge them.
+    """
+
+    def __init__(self, sample: Callable[[], Iterable[tuple[np.ndarray, list[str]]]], languages: list[str]):
+        self.languages = sorted(languages)
         self.code = codewords(len(self.languages))
-        truth = self.code[[self.languages.index(language) for language in languages]]
-        x = features(counts)
-        kernel = x @ x.T
-        solved = np.linalg.solve(kernel + RIDGE * len(x) * np.eye(len(x)), truth)
-        self.weights = x.T @ solved
+        place = {language: i for i, language in enumerate(self.languages)}
+
+        def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for counts, labels in sample():
+                yield features(counts), self.code[[place[label] for label in labels]]
+
+        products, answers, rows = np.zeros((BUCKETS + 1, BUCKETS + 1)), np.zeros((BUCKETS + 1, self.code.shape[1])), 0
+        for x, truth in blocks():
+            products += x.T @ x
+            answers += x.T @ truth
+            rows += len(x)
+        products.flat[::BUCKETS + 2] += RIDGE * rows
+        inverse = np.linalg.inv(products)
+        self.weights = inverse @ answers
         # The error on each row when it is left out says how far a bit can be trusted.
-        influence = np.linalg.inv(kernel / (RIDGE * len(x)) + np.eye(len(x))).diagonal()[:, None]
-        left_out = truth - (truth - kernel @ solved) / np.maximum(influence, 1e-9)
-        wrong = (left_out * truth <= 0).mean(axis=0)
-        self.trust = np.log((1 - np.clip(wrong, 1e-3, 0.49)) / np.clip(wrong, 1e-3, 0.49))
+        wrong = np.zeros(self.code.shape[1])
+        for x, truth in blocks():
+            own_pull = ((x @ inverse) * x).sum(axis=1, keepdims=True)
+            left_out = truth - (truth - x @ self.weights) / np.maximum(1 - own_pull, 1e-9)
+            wrong += (left_out * truth <= 0).sum(axis=0)
+        wrong = np.clip(wrong / rows, 1e-3, 0.49)
+        self.trust = np.log((1 - wrong) / wrong)
         self.trust /= self.trust.sum()
 
     def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
@@ -97,9 +116,9 @@ class LanguageCoder:
         return tuple(map(list, zip(*out)))
 
 
-def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[np.ndarray, list[str]]:
-    """Trigram counts of ``per_language`` distinct texts of each language, or of all it
-    has: those with the smallest hashes."""
+def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """``lang`` and trigram ``counts`` of ``per_language`` distinct texts of each language,
+    or of all it has: those with the smallest hashes."""
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sizes = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").count()
     # Far more texts than needed are expected below this limit, so the smallest hashes are
@@ -115,9 +134,26 @@ def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
             yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "counts": [
                 c.astype("<f4").tobytes() for c in counts]})
 
-    found = rows.select("lang", "text").mapInArrow(count, "lang string, counts binary").collect()
-    return (np.array([np.frombuffer(row.counts, "<f4") for row in found], float).reshape(-1, BUCKETS),
-            [row.lang for row in found])
+    return rows.select("lang", "text").mapInArrow(count, "lang string, counts binary")
+
+
+def in_blocks(sample: DataFrame) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The rows of a sample as arrays of at most ``BLOCK_ROWS`` rows, one at a time."""
+    rows = sample.toLocalIterator()
+    while block := list(itertools.islice(rows, BLOCK_ROWS)):
+        counts = np.frombuffer(b"".join(row.counts for row in block), "<f4").reshape(-1, BUCKETS)
+        yield counts.astype(float), [row.lang for row in block]
+
+
+def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageCoder | None:
+    """A coder for every language of ``labelled`` (lang, text), or None without rows."""
+    sample = labelled_sample(labelled, per_language).checkpoint()
+    sizes = {row.lang: row["count"] for row in sample.groupBy("lang").count().collect()}
+    if not sizes:
+        return None
+    # The driver holds one partition at a time.
+    sample = sample.repartition(-(-sum(sizes.values()) // BLOCK_ROWS)).checkpoint()
+    return LanguageCoder(lambda: in_blocks(sample), list(sizes))
 
 
 def identify(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -128,12 +164,12 @@ def identify(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col
     or if nothing is labelled), score from 0 to 1, and ambiguous. Repeated rows get the
     same prediction.
     """
+    shared_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     labelled = rows.where("not held_out and lang is not null and text is not null").select("lang", "text")
-    counts, languages = labelled_sample(labelled, sample_per_language)
-    coder = LanguageCoder(counts, languages) if languages else None
+    coder = fit(labelled, sample_per_language)
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

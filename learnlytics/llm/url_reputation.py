@@ -4,7 +4,8 @@ Some pages carry a label, good or bad. A host's share of bad pages is estimated
 labels, but most hosts have few or none. So each host starts from its registered
 domain's estimate, the domain from its suffix's and the suffix from that of all pages:
 a beta prior whose weight says how much alike the members of such a group are. A page
-is blocked if even the lower bound of its host's bad share exceeds a limit.
+is blocked if its host is clearly worse than the others: if even the lower bound of its
+bad share has odds that exceed those of all labelled pages by a given factor.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
 # Suffixes of two labels below which domains are registered.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
                       "com.mx", "com.tr", "gov.uk", "ne.jp", "or.jp", "org.au", "org.uk")
-MAX_RULES = 1000
-MAX_BAD_SHARE = 0.5
+MAX_ODDS_RATIO = 1.5
 BOUND_DEVIATIONS = 1.645  # a one-sided 95 % bound
 
 
@@ -40,28 +40,49 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """The longest rule that fits, as a struct of ``verdict`` and ``rule``, or null.
-
-    A rule is a host and the start of a path; it fits the host and its subdomains.
+def with_rules(hosts: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add ``rules`` to rows with a distinct ``host``: those that name the host or a
+    domain above it, the longest first, as structs of ``rule``, ``start`` (of the path)
+    and ``verdict``; null without one."""
+    if not rules:
+        return hosts.withColumn("rules", F.lit(None).cast("array<struct<size:int,rule:string,start:string,verdict:string>>"))
+    parts = [(verdict, rule, *rule.partition("/")) for verdict, rule in rules]
+    table = hosts.sparkSession.createDataFrame(
+        [(domain, len(rule), rule, slash + start, verdict) for verdict, rule, domain, slash, start in parts],
+        "domain string, size int, rule string, start string, verdict string")
+    # A host may have any number of labels, but no rule names more than these.
+    labels = max(domain.count(".") + 1 for _, _, domain, _, _ in parts)
+    above = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, labels + 1)]))
+    found = (hosts.select("host", F.explode(above).alias("domain")).join(table, "domain").groupBy(F.col("host").alias("ruled"))
+             .agg(F.sort_array(F.collect_list(F.struct("size", "rule", "start", "verdict")), asc=False).alias("rules")))
+    return hosts.join(found, F.col("host") == F.col("ruled"), "left").drop("ruled")
+
+
+def read_suffixes(spark: SparkSession, path: str) -> list[str]:
+    """The public suffixes of more than one label in a text file with one suffix a line.
+    Lines that start with ``//`` are comments; ``*.`` stands for any one label."""
+    lines = spark.read.text(path).select(F.lower(F.trim("value")).alias("suffix"))
+    return [row.suffix for row in lines.where("suffix like '%.%' and suffix not like '//%' and suffix not like '!%'")
+            .distinct().orderBy("suffix").collect()]
+
+
+def registered_domain(host: Column, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> tuple[Column, Column]:
+    """A host's registered domain (one label and the suffix) and its public suffix.
+
+    ``suffixes`` lists those of more than one label. A numeric address is a domain of its
+    own, and all of them share the empty suffix.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules can be compiled into one expression")
-    found = F.lit(None).cast("struct<verdict:string,rule:string>")
-    for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
-        domain, slash, start = rule.partition("/")
-        fits = ((host == domain) | host.endswith("." + domain)) & path.startswith(slash + start)
-        found = F.when(fits, F.struct(F.lit(verdict).alias("verdict"), F.lit(rule).alias("rule"))).otherwise(found)
-    return found
-
-
-def registered_domain(host: Column, two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> tuple[Column, Column]:
-    """A host's registered domain (one label and the suffix) and its public suffix."""
     name = F.regexp_replace(host, r"(^.*@)|(:\d*$)", "")
-    last_two = F.substring_index(name, ".", -2)
-    long_suffix = last_two.isin(list(two_label_suffixes))
-    return (F.when(long_suffix, F.substring_index(name, ".", -3)).otherwise(last_two),
-            F.when(long_suffix, last_two).otherwise(F.substring_index(name, ".", -1)))
+    domain, suffix = F.substring_index(name, ".", -2), F.substring_index(name, ".", -1)
+    for labels in range(2, max((s.count(".") + 1 for s in suffixes), default=1) + 1):
+        last = F.substring_index(name, ".", -labels)
+        of_length = [s for s in suffixes if s.count(".") + 1 == labels]
+        listed = last.isin([s for s in of_length if not s.startswith("*.")]) | (
+            F.substring_index(name, ".", 1 - labels).isin([s[2:] for s in of_length if s.startswith("*.")]))
+        domain = F.when(listed, F.substring_index(name, ".", -labels - 1)).otherwise(domain)
+        suffix = F.when(listed, last).otherwise(suffix)
+    numeric = name.rlike(r"^(\d+(\.\d+){3}|\[[0-9a-f:.]+\])$")
+    return F.when(numeric, name).otherwise(domain), F.when(numeric, F.lit("")).otherwise(suffix)
 
 
 def shrink(counts: DataFrame, level: str, parent: str | None) -> DataFrame:
@@ -90,22 +111,22 @@ def shrink(counts: DataFrame, level: str, parent: str | None) -> DataFrame:
     return counts.join(shares, F.col(level) == F.col("group")).drop("group")
 
 
-def host_reputation(labelled_hosts: DataFrame) -> DataFrame:
-    """``host``, its posterior ``bad_share`` and the ``lower_bound`` of that, from one row
-    per page with ``host`` and ``bad`` (1, 0, or null without a label)."""
-    domain, suffix = registered_domain(F.col("host"))
+def host_reputation(labelled_hosts: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
+    """``host``, its posterior ``bad_share``, the ``lower_bound`` of that, and the ``usual_share``
+    of all pages, from one row per page with ``host`` and ``bad`` (1, 0, or null without a label)."""
+    domain, suffix = registered_domain(F.col("host"), suffixes)
     counts = (labelled_hosts.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
               .withColumns({"domain": domain, "suffix": suffix, "every": F.lit("")}).checkpoint())
     for level, parent in (("every", None), ("suffix", "every"), ("domain", "suffix"), ("host", "domain")):
         counts = shrink(counts, level, parent)
     share = F.col("host_share")
     deviation = F.sqrt(share * (1 - share) / (F.col("host_weight") + 1))
-    return counts.select("host", share.alias("bad_share"),
+    return counts.select("host", share.alias("bad_share"), F.col("every_share").alias("usual_share"),
                          F.greatest(F.lit(0.0), share - BOUND_DEVIATIONS * deviation).alias("lower_bound"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
-               max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
+               max_odds_ratio: float = MAX_ODDS_RATIO, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Judge the ``url`` of every row of ``pages`` (page_id, url).
 
     ``outcomes`` (page_id, bad) labels some pages; a page with several labels is bad if
@@ -117,11 +138,14 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     labels = outcomes.groupBy(F.col("page_id").alias("labelled_id")).agg(F.max("bad").alias("bad"))
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     hosts = urls.join(labels, F.col("page_id") == F.col("labelled_id"), "left").select("host", "bad")
-    rule = matching_rule(F.col("host"), F.col("path"), rules)
-    usual = F.when(F.col("lower_bound") > max_bad_share, "block").otherwise("allow")
-    return (urls.join(host_reputation(hosts), "host").withColumn("found", rule)
+    judged = with_rules(host_reputation(hosts, suffixes), rules)
+    rule = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["start"])), F.lit(0))
+    low, usual = F.col("lower_bound"), F.col("usual_share")
+    worse = low * (1 - usual) > max_odds_ratio * usual * (1 - low)
+    return (urls.join(judged, "host").withColumn("found", rule)
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
-                    F.coalesce("found.verdict", usual).alias("verdict"), "bad_share", "lower_bound"))
+                    F.coalesce("found.verdict", F.when(worse, "block").otherwise("allow")).alias("verdict"),
+                    "bad_share", "lower_bound"))
 
 
 def held_document(url: Column) -> Column:

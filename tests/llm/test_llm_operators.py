@@ -226,9 +226,37 @@ def test_languages_are_told_apart(spark, empty):
 
 def test_copies_do_not_crowd_a_language_out_of_the_sample(spark):
     rows = [("same text", "aa")] * 3000 + [(prose(i, 9), "aa") for i in range(60)] + [(prose(i, 9), "bb") for i in range(7)]
-    counts, languages = language_id.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), 20)
+    found = language_id.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), 20).collect()
+    languages = [row.lang for row in found]
     assert (languages.count("aa"), languages.count("bb")) == (20, 7)
-    assert len(np.unique(counts[np.array(languages) == "aa"], axis=0)) == 20
+    assert len({bytes(row.counts) for row in found if row.lang == "aa"}) == 20
+
+
+def test_more_languages_than_every_split_can_tell_apart(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "BLOCK_ROWS", 50)
+    source = random.Random(4)
+    consonants = "bcdfghjklmnpqrstvwxz"
+    syllables = [[source.choice(consonants) + vowel for vowel in "aeiou"] for _ in range(9)]
+    rows = [(i, " ".join("".join(source.choices(syllables[i % 9], k=3)) for _ in range(40)), f"l{i % 9}") for i in range(360)]
+    found = language_id.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 4 == 2)
+    held_out = [row for row in found.collect() if row.held_out]
+    assert len(held_out) == 90 and sum(row.lang_pred == f"l{row.doc_id % 9}" for row in held_out) >= 88
+
+
+def test_left_out_errors_and_weights_match_separate_fits(monkeypatch):
+    monkeypatch.setattr(language_id, "BUCKETS", 6)
+    numbers = np.random.default_rng(1)
+    counts, labels = numbers.integers(0, 9, (30, 6)).astype(float), ["a", "b", "c"] * 10
+    coder = language_id.LanguageCoder(lambda: [(counts[:11], labels[:11]), (counts[11:], labels[11:])], ["c", "a", "b"])
+    x, truth = language_id.features(counts), coder.code[["abc".index(label) for label in labels]]
+
+    def fit(rows):
+        return np.linalg.solve(x[rows].T @ x[rows] + language_id.RIDGE * 30 * np.eye(7), x[rows].T @ truth[rows])
+
+    assert np.allclose(coder.weights, fit(np.arange(30)))
+    wrong = np.mean([(x[i] @ fit(np.arange(30) != i)) * truth[i] <= 0 for i in range(30)], axis=0).clip(1e-3, 0.49)
+    trust = np.log((1 - wrong) / wrong)
+    assert np.allclose(coder.trust, trust / trust.sum())
 
 
 def test_url_rules_and_reputation(spark):
@@ -244,6 +272,43 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages.limit(0), outcomes).count() == 0
 
 
+def test_hosts_clearly_worse_than_the_rest_are_blocked(spark):
+    """A third of the pages of one host is bad, against a fifteenth elsewhere. Its name with a
+    port is a host without labels, which inherits from the domain."""
+    rows = [(i, f"http://{'worse' if i % 4 == 0 else f'usual{i % 4}'}.net/{i}", int(i % 12 == 0 or i % 20 == 1)) for i in range(2400)]
+    rows += [(3000, "http://worse.net:80/", None), (3001, "http://new.net/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad int")
+    got = url_reputation.judge_urls(pages, pages.select("page_id", "bad"), rules=()).select("host", "verdict", "bad_share").distinct().collect()
+    assert {row.host for row in got if row.verdict == "block"} == {"worse.net", "worse.net:80"}
+    assert all(row.bad_share < 0.5 for row in got)
+
+
+def test_rules_match_a_search_through_all_of_them(spark):
+    source = random.Random(5)
+    names = ["a", "b.a", "c.b.a", "cb.a", "", "a.", "x.c.b.a", "b"]
+    rules = [(source.choice(("allow", "block")), rule) for rule in
+             sorted({f"{source.choice(names)}/{'xy'[:source.randrange(3)]}{i or ''}" for i in range(3) for _ in range(20)})]
+    urls = [f"h://{host}/{path}" for host in names for path in ("", "x", "xy", "xy1", "x2", "y")]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    got = {row.page_id: row.rule for row in url_reputation.judge_urls(pages, pages.selectExpr("page_id", "0 bad"), rules).collect()}
+    for i, url in enumerate(urls):
+        host, slash, path = url[4:].partition("/")
+        fits = [rule for _, rule in rules if (host == rule.partition("/")[0] or host.endswith("." + rule.partition("/")[0]))
+                and (slash + path).startswith("/" + rule.partition("/")[2])]
+        assert len(got[i] or "") == max(map(len, fits), default=0) and (got[i] is None or got[i] in fits)
+
+
+def test_registered_domains(spark, tmp_path):
+    (tmp_path / "suffixes.txt").write_text("// comment\ncom\nco.uk\n*.ck\na.b.jp\n\n")
+    suffixes = url_reputation.read_suffixes(spark, str(tmp_path / "suffixes.txt"))
+    assert suffixes == ["*.ck", "a.b.jp", "co.uk"]
+    expected = {"x.y.com": ("y.com", "com"), "x.y.co.uk:80": ("y.co.uk", "co.uk"), "p.q.r.ck": ("q.r.ck", "r.ck"),
+                "m.n.a.b.jp": ("n.a.b.jp", "a.b.jp"), "10.0.0.7": ("10.0.0.7", ""), "": ("", "")}
+    hosts = spark.createDataFrame([(host,) for host in expected], "host string")
+    got = hosts.select("host", *url_reputation.registered_domain(F.col("host"), suffixes)).collect()
+    assert {row[0]: (row[1], row[2]) for row in got} == expected
+
+
 def test_a_host_learns_from_the_documents_its_pages_hold(spark, tmp_path):
     pages = [(i, f"http://{'bad' if i < 30 else 'good'}.net/en/{1000 - i}{('', '.html', '/?page=2')[i % 3]}", "") for i in range(60)]
     labels = [(1000 - i, int(i >= 30), 0) for i in range(60)] + [(i, int(i < 30), 0) for i in range(60)]

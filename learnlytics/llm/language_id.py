@@ -24,8 +24,8 @@ from learnlytics.llm.batches import ship_package, text_slices
 from learnlytics.session import shared_dir
 from learnlytics.sources.tables import read_table
 
-BUCKETS = 1 << 12
-BLOCK_ROWS = 4096
+BUCKETS = 1 << 11
+BLOCK_ROWS = 1024
 SAMPLE_PER_LANGUAGE = 400
 RIDGE = 1e-3
 AMBIGUOUS_MARGIN = 0.2
@@ -42,7 +42,7 @@ def trigram_counts(text: str) -> np.ndarray:
     if len(values) < 3:
         return np.zeros(BUCKETS)
     grams = (values[:-2] << 16) | (values[1:-1] << 8) | values[2:]
-    return np.bincount((grams * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS).astype(float)
+    return np.bincount((grams * np.uint32(2654435761)) >> np.uint32(21), minlength=BUCKETS).astype(float)
 
 
 def features(counts: np.ndarray) -> np.ndarray:

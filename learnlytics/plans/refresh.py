@@ -19,8 +19,9 @@ from learnlytics.plans.conference import run_conference_events
 from learnlytics.plans.courses import run_course_dimension, run_course_dimension_v2
 from learnlytics.plans.enrolments import run_enrolment_roster
 from learnlytics.session import scratch_path
-from learnlytics.sources.schema import require_sources
-from learnlytics.sinks.publish import JdbcTarget, published_types, read_published, reports_folder
+from learnlytics.sinks.publish import (TIMESTAMP, JdbcTarget, PublishTypeError, published_types, read_published,
+                                       reports_folder, type_problems)
+from learnlytics.sources.schema import check_sources, require_sources
 from learnlytics.sources.tables import JdbcSource
 
 # Report label -> published table name.
@@ -35,6 +36,16 @@ WRITE_MODES = {"courses": "overwrite", "courses_v2": "overwrite", "users": "over
                "stats": "overwrite", "conference": "append"}
 
 
+# The raw tables each report reads.
+REPORT_SOURCES = {
+    "courses": ("mdl_course", "mdl_course_categories"),
+    "courses_v2": ("mdl_course", "mdl_course_categories"),
+    "users": ("mdl_user", "mdl_user_enrolments", "mdl_enrol", "mdl_role"),
+    "stats": ("mdl_stats_user_monthly", "mdl_stats_user_weekly", "mdl_course", "mdl_course_categories"),
+    "conference": ("mdl_logstore_standard_log",),
+}
+
+
 def report_frames(spark: SparkSession, source: str | JdbcSource, tz: str = "UTC",
                   as_of: str | dt.date = DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
                   dimension: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -48,11 +59,38 @@ def report_frames(spark: SparkSession, source: str | JdbcSource, tz: str = "UTC"
     }
 
 
+def require_publishable(frames: dict[str, DataFrame]) -> None:
+    """Raise :class:`PublishTypeError` if a column of any report can't take the type its name calls for."""
+    bad = [f"{report}.{column}: holds {found}, is published as a timestamp"
+           for report, frame in frames.items() for column, found in type_problems(frame, report)]
+    if bad:
+        raise PublishTypeError("; ".join(bad))
+
+
+def run_source_schema_check(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
+    """Whether the reports can be built and published: one row for each column needed of a raw
+    table and, once those are all usable, one for each report column named as a timestamp.
+
+    The publishing jobs make the same checks of what they read and stop before they write.
+    """
+    found = check_sources(spark, source)
+    if found.where("status != 'ok'").isEmpty():
+        rows = []
+        for report, frame in report_frames(spark, source).items():
+            bad, types = dict(type_problems(frame, report)), dict(frame.dtypes)
+            rows += [(REPORT_TABLES[report], column, kind, types[column], "incompatible" if column in bad else "ok")
+                     for column, kind in published_types(frame.columns, report) if kind == TIMESTAMP]
+        found = found.union(spark.createDataFrame(rows, found.schema))
+    return found
+
+
 def refresh(spark: SparkSession, source: str | JdbcSource, target: str | JdbcTarget,
             tz: str = "UTC", as_of: str | dt.date = DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
             conference_mode: str = "append") -> list[tuple[str, int, str]]:
-    """Run and publish the five reports; return ``(report, rows, write_mode)``."""
+    """Run and publish the five reports; return ``(report, rows, write_mode)``. Nothing is
+    written unless all of them can be published."""
     require_sources(spark, source)
+    require_publishable(report_frames(spark, source, tz, as_of, days))
     modes = dict(WRITE_MODES, conference=conference_mode)
     jobs = [
         ("courses", lambda: run_course_dimension(spark, source, target=target)),
@@ -75,18 +113,21 @@ def publish_course_dimension(spark: SparkSession, source: str | JdbcSource,
                              target: str | JdbcTarget | None = None) -> DataFrame:
     """Replace the published course table and return its rows. This and the other reports
     below go to the source's own reports folder (:func:`reports_folder`) by default."""
+    require_sources(spark, source, REPORT_SOURCES["courses"])
     return run_course_dimension(spark, source, target=target or reports_folder(spark, source))
 
 
 def publish_course_dimension_v2(spark: SparkSession, source: str | JdbcSource,
                                 target: str | JdbcTarget | None = None) -> DataFrame:
     """Replace the published course table with three ancestor levels and return its rows."""
+    require_sources(spark, source, REPORT_SOURCES["courses_v2"])
     return run_course_dimension_v2(spark, source, target=target or reports_folder(spark, source))
 
 
 def publish_enrolment_roster(spark: SparkSession, source: str | JdbcSource,
                              target: str | JdbcTarget | None = None) -> DataFrame:
     """Replace the published roster and return its rows."""
+    require_sources(spark, source, REPORT_SOURCES["users"])
     return run_enrolment_roster(spark, source, target=target or reports_folder(spark, source))
 
 
@@ -94,12 +135,14 @@ def publish_course_activity(spark: SparkSession, source: str | JdbcSource,
                             target: str | JdbcTarget | None = None) -> DataFrame:
     """Replace the published activity report, with names from the published course table,
     and return its rows."""
+    require_sources(spark, source, REPORT_SOURCES["stats"])
     return run_course_activity(spark, source, target=target or reports_folder(spark, source))
 
 
 def publish_conference_events(spark: SparkSession, source: str | JdbcSource,
                               target: str | JdbcTarget | None = None, mode: str = "append") -> DataFrame:
     """Append the log's conference events to the published table and return them."""
+    require_sources(spark, source, REPORT_SOURCES["conference"])
     return run_conference_events(spark, source, target=target or reports_folder(spark, source), mode=mode)
 
 

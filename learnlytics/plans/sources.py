@@ -1,11 +1,10 @@
-"""Jobs over the raw tables themselves: landing snapshots, profiling, schema checks."""
+"""Jobs over the raw tables themselves: landing snapshots and profiling."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.sinks.publish import reports_folder
-from learnlytics.sources.schema import check_sources
 from learnlytics.sources.snapshot import land_snapshot, profile_source
 from learnlytics.sources.tables import JdbcSource
 
@@ -21,8 +20,3 @@ def run_source_snapshot_load(spark: SparkSession, source: str | JdbcSource,
 def run_source_profile(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
     """Per column of every raw table: type, NULLs, distinct values, min and max."""
     return profile_source(spark, source)
-
-
-def run_source_schema_check(spark: SparkSession, source: str | JdbcSource) -> DataFrame:
-    """Per required column of every raw table: whether it is present and usable."""
-    return check_sources(spark, source)

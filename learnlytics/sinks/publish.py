@@ -63,6 +63,17 @@ def published_types(columns: list[str], report: str) -> list[tuple[str, str]]:
     return [(c, rule(c)) for c in columns]
 
 
+def type_problems(df: DataFrame, report: str) -> list[tuple[str, str]]:
+    """Name and type of each column whose name calls for a timestamp but which holds none."""
+    kinds = dict(published_types(df.columns, report))
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields
+            if kinds[f.name] == TIMESTAMP and not _holds_time(f.dataType)]
+
+
+def _holds_time(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType))
+
+
 def conform_by_name(df: DataFrame, report: str,
                     exceptions: dict[str, str] | None = None) -> DataFrame:
     """Cast every column to the type its name calls for under ``report``'s rule.
@@ -79,7 +90,7 @@ def conform_by_name(df: DataFrame, report: str,
         kind = exceptions.get(fld.name) or rule(fld.name)
         col = F.col(f"`{fld.name}`")
         if kind == TIMESTAMP:
-            if not isinstance(fld.dataType, (T.TimestampNTZType, T.TimestampType, T.DateType)):
+            if not _holds_time(fld.dataType):
                 raise PublishTypeError(
                     f"column {fld.name!r} is published as a timestamp but holds {fld.dataType.simpleString()}")
             out.append(col.cast("timestamp_ntz").alias(fld.name))

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlytics.plans.conference import CONFERENCE_TABLE, MERGED_TABLE, merge_conference_events, run_conference_events
-from learnlytics.plans.refresh import REPORT_TABLES, refresh
+from learnlytics.plans.refresh import (REPORT_TABLES, publish_course_activity, publish_course_dimension,
+                                       publish_enrolment_roster, refresh, run_source_schema_check)
 from learnlytics.sinks.publish import PublishTypeError, conform_by_name, read_published
-from learnlytics.sources.schema import SourceSchemaError, require_sources, schema_problems
+from learnlytics.sources.schema import REQUIRED_COLUMNS, SourceSchemaError, require_sources, schema_problems
 from learnlytics.sources.snapshot import land_snapshot, profile_table
 from learnlytics.sources.tables import PLATFORM_TABLES, read_table
 
@@ -53,6 +54,34 @@ def test_schema_check_names_missing_and_incompatible_columns(spark, tmp_path):
         require_sources(spark, folder, ["mdl_role"])
 
 
+def test_nothing_is_published_from_an_unusable_source(spark, odd, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "reports"
+    for table in REQUIRED_COLUMNS:
+        rows = read_table(spark, odd, table)
+        (rows.drop("path") if table == "mdl_course_categories" else rows).write.parquet(f"{source}/{table}.parquet")
+    for job in (publish_course_dimension, publish_course_activity, refresh):
+        with pytest.raises(SourceSchemaError, match="mdl_course_categories.path: missing"):
+            job(spark, str(source), str(target))
+    assert not target.exists()
+    publish_enrolment_roster(spark, str(source), str(target))  # doesn't read the categories
+    assert [folder.name for folder in target.iterdir()] == [REPORT_TABLES["users"]]
+    assert [(r.column_name, r.status) for r in run_source_schema_check(spark, str(source)).where("status != 'ok'").collect()] == [
+        ("path", "missing")]
+
+
+def test_report_columns_named_as_times_must_hold_them(spark, odd, tmp_path, monkeypatch):
+    found = run_source_schema_check(spark, odd)
+    assert found.where("status != 'ok'").isEmpty()
+    assert {r.table_name for r in found.where("needed = 'timestamp'").collect()} >= {REPORT_TABLES["courses"], REPORT_TABLES["stats"]}
+    monkeypatch.setattr("learnlytics.plans.refresh.run_conference_events",
+                        lambda *args, **options: spark.createDataFrame([(1,)], "timecreated long"))
+    assert [(r.table_name, r.column_name) for r in run_source_schema_check(spark, odd).where("status != 'ok'").collect()] == [
+        (REPORT_TABLES["conference"], "timecreated")]
+    with pytest.raises(PublishTypeError, match="conference.timecreated"):
+        refresh(spark, odd, str(tmp_path / "reports"))
+    assert not (tmp_path / "reports").exists()
+
+
 def test_conform_by_name_rules(spark):
     df = spark.createDataFrame([(1, 2, dt.datetime(2023, 1, 1), 5, 7)],
                                "courseid long, total_users long, timeend timestamp_ntz, startdate long, showactivitydates int")

@@ -7,11 +7,15 @@ read in parallel slices of their id range that together cover every row once.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.sources.tables import PLATFORM_TABLES, JdbcSource, read_table, table_path
 
+COLUMNS_AT_ONCE = 6  # whose distinct values a task may hold together
+
 
 def sliced_jdbc_read(spark: SparkSession, source: JdbcSource, table: str,
                      key: str = "id", slices: int = 32) -> DataFrame:
@@ -47,12 +51,22 @@ def land_snapshot(spark: SparkSession, source: str | JdbcSource, target: str,
     return spark.createDataFrame(rows, "table_name string, rows bigint, columns int")
 
 
+def distinct_values(df: DataFrame, columns: dict[int, str]) -> DataFrame:
+    """How many distinct non-NULL values each column has, by its number: ``_pos, distinct_values``."""
+    as_text = df.select(*[F.col(f"`{c}`").cast("string").alias(f"c{i}") for i, c in columns.items()])
+    long = as_text.unpivot([], as_text.columns, "_col", "_value")
+    return (long.where(F.col("_value").isNotNull()).groupBy("_col")
+            .agg(F.countDistinct("_value").alias("distinct_values"))
+            .select(F.substring("_col", 2, 10).cast("int").alias("_pos"), "distinct_values"))
+
+
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """Per column: type, row count, NULLs, distinct non-NULL values, min and max as text.
 
     Counts, NULLs, minima and maxima come from one wide aggregation; distinct
     counts from the table unpivoted to ``(column, value)`` and de-duplicated per
-    column, which spreads every column's values over the cluster.
+    column, which spreads every column's values over the cluster. Some columns are
+    unpivoted at a time, so that a task holds the distinct values of these alone.
     """
     cols = df.columns
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
@@ -65,11 +79,9 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
                  F.col(f"hi_{i}").alias("max_value"))
         for i, c in enumerate(cols)])).alias("s"))
     per_column = per_column.select("_rows", "s.*")
-    as_text = df.select(*[F.col(f"`{c}`").cast("string").alias(f"c{i}") for i, c in enumerate(cols)])
-    long = as_text.unpivot([], [f"c{i}" for i in range(len(cols))], "_col", "_value")
-    distinct = (long.where(F.col("_value").isNotNull()).groupBy("_col")
-                .agg(F.countDistinct("_value").alias("distinct_values"))
-                .select((F.substring("_col", 2, 10).cast("int") + 1).alias("_pos"), "distinct_values"))
+    groups = -(-len(cols) // COLUMNS_AT_ONCE)
+    distinct = functools.reduce(DataFrame.union, [
+        distinct_values(df, {i + 1: c for i, c in enumerate(cols) if i % groups == group}) for group in range(groups)])
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     type_rows = df.sparkSession.createDataFrame(
         [(i + 1, types[c]) for i, c in enumerate(cols)], "_tpos int, data_type string")

@@ -14,7 +14,7 @@ from learnlytics.plans.refresh import (REPORT_TABLES, publish_course_activity, p
                                        publish_enrolment_roster, refresh, run_source_schema_check)
 from learnlytics.sinks.publish import PublishTypeError, conform_by_name, read_published
 from learnlytics.sources.schema import REQUIRED_COLUMNS, SourceSchemaError, require_sources, schema_problems
-from learnlytics.sources.snapshot import land_snapshot, profile_table
+from learnlytics.sources.snapshot import COLUMNS_AT_ONCE, land_snapshot, profile_table
 from learnlytics.sources.tables import PLATFORM_TABLES, read_table
 
 
@@ -128,3 +128,13 @@ def test_merge_stands_beside_the_published_report(spark, odd, tmp_path):
     assert read_published(spark, target, CONFERENCE_TABLE).count() == 2 * rows
     with pytest.raises(ValueError, match="event_id"):
         merge_conference_events(spark, log, target, CONFERENCE_TABLE)
+
+
+def test_profile_holds_distinct_values_of_a_few_columns_at_a_time(spark):
+    columns = [f"c{i}" for i in range(2 * COLUMNS_AT_ONCE + 1)]
+    table = spark.range(40).selectExpr(*[f"nullif(id % {i + 2}, 0) AS {c}" for i, c in enumerate(columns)])
+    found = profile_table(table, "wide")
+    assert {r.column_name: (r.position, r.distinct_values) for r in found.collect()} == {
+        c: (i + 1, i + 1) for i, c in enumerate(columns)}
+    unpivoted = [line for line in found._jdf.queryExecution().analyzed().toString().splitlines() if "Expand" in line]
+    assert len(unpivoted) == 3

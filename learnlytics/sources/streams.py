@@ -34,17 +34,25 @@ TABLE_SCHEMAS = {
 }
 
 
+# Every micro-batch costs some seconds however little it holds, so small files share one.
+BATCH_BYTES = 256 << 20
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
-                files_per_batch: int = 1, base_path: str | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder, or a glob of files), taking
-    ``files_per_batch`` new files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                files_per_batch: int | None = None, base_path: str | None = None) -> DataFrame:
+    """Stream the Parquet files at ``path`` (a folder, or a glob of files). A micro-batch
+    takes new files of about ``BATCH_BYTES`` together, or ``files_per_batch`` of them."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(path)
 
 
-def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a table of a source folder (``<folder>/<table>.parquet``, a file or a
     folder of appended files)."""
     folder = folder.rstrip("/")

@@ -46,7 +46,7 @@ def stream_late_events(spark: SparkSession, log_stream: DataFrame, name: str, ro
 
 
 def run_stream_late_events_quarantine(spark: SparkSession, source: str, target: str | None = None,
-                                      checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                                      checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Read both logs as streams and return the quarantine of late events."""
     shared_dir(spark)
     target = target or scratch_path(spark, f"late-events-{uuid.uuid4().hex}/table")

@@ -78,7 +78,7 @@ class EnrolmentRoster:
 
 
 def run_enrolment_roster_incremental(spark: SparkSession, source: str, target: str | None = None,
-                                     checkpoint: str | None = None, files_per_batch: int = 1,
+                                     checkpoint: str | None = None, files_per_batch: int | None = None,
                                      user_block: int = USER_BLOCK) -> DataFrame:
     """Publish the roster of the enrolment snapshot, apply all changes delivered since, and
     return the roster. Called again with the same ``target``, it goes on from there."""

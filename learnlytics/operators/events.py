@@ -27,6 +27,39 @@ def known_user(col: str = "userid"):
     return F.when(F.col(col) != 0, F.col(col))
 
 
+def _opened(start: Column, previous_end: Column, gap: int) -> Column:
+    """``start`` where it opens a session, else NULL."""
+    return F.when(F.coalesce(start - previous_end > gap, F.lit(True)), start)
+
+
+def daily_sessions(events: DataFrame, gap: int = SESSION_GAP, width: int = 86_400) -> DataFrame:
+    """Sessions of each user within time buckets of ``width`` seconds: ``userid, _bucket,
+    _start, _end, events, _courses``. Copies of an event count once.
+
+    Events are dealt out once, by user and bucket, so a user with a large share of all
+    events is spread over many tasks.
+    """
+    time = F.col("timecreated")
+    bucket = Window.partitionBy("userid", "_bucket").orderBy("timecreated", "id")
+    return (events.select("id", "userid", "courseid", "timecreated", F.floor(time / F.lit(width)).alias("_bucket"))
+            .repartition("userid", "_bucket").dropDuplicates(["userid", "_bucket", "id"])
+            .withColumn("_open", _opened(time, F.lag(time).over(bucket), gap))
+            .withColumn("_start", F.max("_open").over(bucket.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("userid", "_bucket", "_start")
+            .agg(F.max(time).alias("_end"), F.count(F.lit(1)).alias("events"),
+                 F.collect_set("courseid").alias("_courses")))
+
+
+def with_session(pieces: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Add ``_session``, the start of the session that a user's piece ``[_start, _end]``
+    belongs to. Pieces may overlap; one joins the session before it unless it starts more
+    than ``gap`` seconds after the latest end so far."""
+    user = Window.partitionBy("userid").orderBy("_start", "_end")
+    reach = F.max("_end").over(user.rowsBetween(Window.unboundedPreceding, -1))
+    return (pieces.withColumn("_open", _opened(F.col("_start"), reach, gap))
+            .withColumn("_session", F.max("_open").over(user.rowsBetween(Window.unboundedPreceding, 0))).drop("_open"))
+
+
 def sessionize(events: DataFrame, gap: int = SESSION_GAP, width: int = 86_400) -> DataFrame:
     """Sessions of each user: a new one starts when the gap to the user's previous
     event exceeds ``gap`` seconds (a gap of exactly ``gap`` stays in the session).
@@ -34,27 +67,10 @@ def sessionize(events: DataFrame, gap: int = SESSION_GAP, width: int = 86_400) -
     ``events`` holds ``id, userid, courseid, timecreated``; copies of an event count once.
     Returns ``userid, session_start, session_end, events, courses``.
 
-    Events are dealt out once, by user and time bucket of ``width`` seconds, so a user
-    with a large share of all events is spread over many tasks. Sessions are found
-    within each bucket; neighbours that lie close enough across a bucket's edge are then
-    joined in the much smaller table of these sessions.
+    Sessions are found within each bucket of ``width`` seconds; neighbours that lie close
+    enough across a bucket's edge are then joined in the much smaller table of these sessions.
     """
-    time = F.col("timecreated")
-    bucket = Window.partitionBy("userid", "_bucket").orderBy("timecreated", "id")
-    user = Window.partitionBy("userid").orderBy("_start")
-
-    def opened(start: Column, previous_end: Column) -> Column:
-        return F.when(F.coalesce(start - previous_end > gap, F.lit(True)), start)
-
-    pieces = (events.select("id", "userid", "courseid", "timecreated", F.floor(time / F.lit(width)).alias("_bucket"))
-              .repartition("userid", "_bucket").dropDuplicates(["userid", "_bucket", "id"])
-              .withColumn("_open", opened(time, F.lag(time).over(bucket)))
-              .withColumn("_start", F.max("_open").over(bucket.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("userid", "_bucket", "_start")
-              .agg(F.max(time).alias("_end"), F.count(F.lit(1)).alias("events"),
-                   F.collect_set("courseid").alias("_courses")))
-    return (pieces.withColumn("_open", opened(F.col("_start"), F.lag("_end").over(user)))
-            .withColumn("_session", F.max("_open").over(user.rowsBetween(Window.unboundedPreceding, 0)))
+    return (with_session(daily_sessions(events, gap, width), gap)
             .groupBy("userid", "_session")
             .agg(F.max("_end").alias("_end"), F.sum("events").alias("events"),
                  F.size(F.array_distinct(F.flatten(F.collect_list("_courses")))).cast("long").alias("courses"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from learnlytics.functions.time import epoch_to_timestamp, lookback_cutoff, timestamp_to_epoch, utc_day
-from learnlytics.operators.events import known_user, merge_intervals
+from learnlytics.operators.events import daily_sessions, known_user, with_session
 from learnlytics.plans.activity import DEFAULT_AS_OF, DEFAULT_DAYS, course_names
 from learnlytics.plans.conference import merge_conference_events, read_merged_conference_events
 from learnlytics.plans.courses import course_dimension
@@ -38,16 +38,13 @@ def _folders(spark: SparkSession, name: str, target: str | None, checkpoint: str
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Give every micro-batch of the input that is there now to ``handler``, which may
-    read it several times."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
+    """Give every micro-batch of the input that is there now to ``handler``.
 
-    query = (stream.writeStream.outputMode("append").foreachBatch(handle)
+    A handler may read a batch of plain rows several times, each time only the columns it
+    needs. One that comes out of a stateful step should be read once, since every reading
+    runs that step again.
+    """
+    query = (stream.writeStream.outputMode("append").foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -107,9 +104,11 @@ def run_log_stream_ingest(spark: SparkSession, source: str, target: str | None =
 
 # -- counts --------------------------------------------------------------------
 
-def counted_events(log_stream: DataFrame) -> DataFrame:
-    """Each event once, without those that arrive too late to count."""
-    return _event_time(log_stream).withWatermark("_ts", LATENESS).dropDuplicates(["id", "_ts"])
+def counted_events(log_stream: DataFrame, *columns: str) -> DataFrame:
+    """Each event once, without those that arrive too late to count: its id, time and the
+    given columns."""
+    events = _event_time(log_stream.select("id", "timecreated", *columns))
+    return events.withWatermark("_ts", LATENESS).dropDuplicates(["id", "_ts"])
 
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, component string, events long"
@@ -121,7 +120,7 @@ def stream_hourly_counts(spark: SparkSession, log_stream: DataFrame, target: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy(hour, "component").agg(F.count(F.lit(1)).alias("events")), target, batch_id)
-    run_batches(counted_events(log_stream), handle, checkpoint)
+    run_batches(counted_events(log_stream, "component"), handle, checkpoint)
 
 
 def run_log_stream_hourly_counts(spark: SparkSession, source: str, target: str | None = None,
@@ -141,7 +140,7 @@ def stream_daily_activity(spark: SparkSession, log_stream: DataFrame, target: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy(utc_day("timecreated").alias("day"), "userid")
                     .agg(F.count(F.lit(1)).alias("events")), target, batch_id)
-    run_batches(counted_events(log_stream), handle, checkpoint)
+    run_batches(counted_events(log_stream, "userid"), handle, checkpoint)
 
 
 def run_daily_active_users_stream(spark: SparkSession, source: str, target: str | None = None,
@@ -238,19 +237,13 @@ CLOSED_SESSIONS = "closed_sessions"
 
 
 def _merge_session_batch(stored: DataFrame, events: DataFrame, gap: int) -> DataFrame:
-    """The stored sessions, with the batch's events merged into those of their users."""
-    users = events.select("userid").distinct()
-    fresh = events.select("userid", F.col("timecreated").alias("_start"), F.col("timecreated").alias("_end"),
-                          F.col("id").alias("_tie"), F.lit(1).cast("long").alias("events"),
-                          F.array("courseid").alias("course_set"))
-    touched = stored.join(users, "userid", "left_semi").withColumn("_tie", F.lit(-1).cast("long"))
-    grouped = merge_intervals(touched.unionByName(fresh), gap)
-    totals = grouped.groupBy("userid", "_session").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("events").alias("events"))
-    courses = (grouped.select("userid", "_session", F.explode("course_set").alias("courseid"))
-               .groupBy("userid", "_session").agg(F.collect_set("courseid").alias("course_set")))
-    merged = totals.join(courses, ["userid", "_session"], "left").drop("_session")
-    return merged.unionByName(stored.join(users, "userid", "left_anti"))
+    """The stored sessions with the batch's events merged into them. Events are first put
+    together within each day, so what is sorted by user is a table of sessions."""
+    fresh = daily_sessions(events, gap).select("userid", "_start", "_end", "events", F.col("_courses").alias("course_set"))
+    return (with_session(stored.unionByName(fresh), gap).groupBy("userid", "_session")
+            .agg(F.max("_end").alias("_end"), F.sum("events").alias("events"),
+                 F.array_distinct(F.flatten(F.collect_list("course_set"))).alias("course_set"))
+            .select("userid", F.col("_session").alias("_start"), "_end", "events", "course_set"))
 
 
 OPEN_SCHEMA = f"{SESSION_SCHEMA}, written long"
@@ -295,12 +288,12 @@ def stream_user_sessions(spark: SparkSession, log_stream: DataFrame, root: str,
         (sessions.where(~closed).unionByName(mark).withColumn("written", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{root}/open_sessions_{batch_id % 2}"))
         sessions.unpersist()
-    run_batches(counted_events(log_stream.where(F.col("userid") != 0)), handle, checkpoint)
+    run_batches(counted_events(log_stream.where(F.col("userid") != 0), "userid", "courseid"), handle, checkpoint)
     return _open_sessions(spark, root)[0].unionByName(read_batches(spark, f"{root}/{CLOSED_SESSIONS}", SESSION_SCHEMA))
 
 
 def run_user_sessions_stream(spark: SparkSession, source: str, target: str | None = None,
-                             checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                             checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     target, checkpoint = _folders(spark, "user-sessions", target, checkpoint)
     sessions = stream_user_sessions(spark, read_table_stream(spark, source, LOG, files_per_batch), target, checkpoint)
     return sessions.select("userid", epoch_to_timestamp("_start").alias("session_start"),

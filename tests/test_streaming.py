@@ -15,6 +15,7 @@ from learnlytics.plans.activity import run_course_activity
 from learnlytics.plans.conference import keyed_conference_events
 from learnlytics.plans.logs import daily_active_users
 from learnlytics.streaming import jobs
+from learnlytics.sources.streams import read_table_stream
 from learnlytics.sources.tables import read_table
 
 LOG = "mdl_logstore_standard_log"
@@ -130,3 +131,17 @@ def test_closed_sessions_are_emitted_once_and_final(spark, log_stream_folder, tm
     final = {(r.userid, int((r.session_start - epoch).total_seconds())): r.events
              for r in user_sessions(log).collect()}
     assert all(final.get((r.userid, r._start)) == r.events for r in closed.collect())
+
+
+def test_only_the_columns_asked_for_pass_through_the_state(spark, odd):
+    events = jobs.counted_events(read_table_stream(spark, odd, LOG), "component")
+    assert events.columns == ["id", "timecreated", "component", "_ts"]
+
+
+def test_events_bridge_and_extend_stored_sessions(spark):
+    stored = spark.createDataFrame([(1, 1000, 2000, 3, [7]), (1, 5000, 6000, 2, [8]), (2, 0, 10, 2, [7])], jobs.SESSION_SCHEMA)
+    events = spark.createDataFrame([(1, 1, 9, 3500), (2, 1, 7, 1500), (3, 1, 8, 90_000), (4, 3, 7, 50)],
+                                   "id long, userid long, courseid long, timecreated long")
+    found = {(r.userid, r._start, r._end, r.events, tuple(sorted(r.course_set)))
+             for r in jobs._merge_session_batch(stored, events, 1800).collect()}
+    assert found == {(1, 1000, 6000, 7, (7, 8, 9)), (1, 90_000, 90_000, 1, (8,)), (2, 0, 10, 2, (7,)), (3, 50, 50, 1, (7,))}

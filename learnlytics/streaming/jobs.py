@@ -83,19 +83,20 @@ def stream_log_ingest(spark: SparkSession, log_stream: DataFrame, target: str, c
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("id").isNull() | F.col("timecreated").isNull())
         write_batch(bad, f"{target}/{QUARANTINE_TABLE}", batch_id)
-        good = (batch.where(F.col("id").isNotNull() & F.col("timecreated").isNotNull())
-                .dropDuplicates(["id"]).withColumn("id_block", F.floor(F.col("id") / ID_BLOCK)))
+        valid = (batch.where(F.col("id").isNotNull() & F.col("timecreated").isNotNull())
+                 .withColumn("id_block", F.floor(F.col("id") / ID_BLOCK)))
+        good = valid.dropDuplicates(["id_block", "id"])
         if table_exists(spark, target, LANDED_TABLE):
-            first, last = good.agg(F.min("id_block"), F.max("id_block")).first()
+            first, last = valid.agg(F.min("id_block"), F.max("id_block")).first()
             present = (read_published(spark, target, LANDED_TABLE)
                        .where(F.col("id_block").between(first, last)).select("id_block", "id"))
             good = good.join(present, ["id_block", "id"], "left_anti")
-        good.write.mode("append").partitionBy("id_block").parquet(f"{target}/{LANDED_TABLE}")
+        good.hint("rebalance", "id_block").write.mode("append").partitionBy("id_block").parquet(f"{target}/{LANDED_TABLE}")
     run_batches(log_stream, handle, checkpoint)
 
 
 def run_log_stream_ingest(spark: SparkSession, source: str, target: str | None = None,
-                          checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     target, checkpoint = _folders(spark, "log-ingest", target, checkpoint)
     stream_log_ingest(spark, read_table_stream(spark, source, LOG, files_per_batch), target, checkpoint)
     landed = read_published(spark, target, LANDED_TABLE)

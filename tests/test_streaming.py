@@ -133,6 +133,17 @@ def test_closed_sessions_are_emitted_once_and_final(spark, log_stream_folder, tm
     assert all(final.get((r.userid, r._start)) == r.events for r in closed.collect())
 
 
+def test_small_files_share_a_batch_and_blocks_stay_in_few_files(spark, log_stream_folder, tmp_path):
+    log, paths, folder = log_stream_folder
+    stage(spark, paths, folder, LOG)
+    target, checkpoint = tmp_path / "out", tmp_path / "cp"
+    landed = jobs.run_log_stream_ingest(spark, folder, str(target), str(checkpoint))
+    assert landed.count() == log.select("id").distinct().count()
+    assert [p.name for p in (checkpoint / "commits").iterdir() if p.name.isdigit()] == ["0"]
+    blocks = list((target / "log").glob("id_block=*"))
+    assert blocks and all(len(list(block.glob("*.parquet"))) == 1 for block in blocks)
+
+
 def test_only_the_columns_asked_for_pass_through_the_state(spark, odd):
     events = jobs.counted_events(read_table_stream(spark, odd, LOG), "component")
     assert events.columns == ["id", "timecreated", "component", "_ts"]

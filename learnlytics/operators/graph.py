@@ -7,7 +7,7 @@ never build the course-course graph: a user enrolled in ``k`` courses would add
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,45 +68,57 @@ def weighted_course_rank(edges: DataFrame, damping: float = 0.85, tolerance: flo
     ``S(u) = sum_a_in_C(u) rank(a)/W(a)``: the co-enrolment weights are summed
     through the users, never materialised. Nodes are courses with ``W > 0``.
     Returns ``(courseid, rank)``, without rows if no two courses share a user.
+
+    The weights are symmetric, so the ranks solve a symmetric positive definite system in
+    ``rank(b)/W(b)``. Conjugate gradients need far fewer rounds for it than repeating the
+    step does. It ends when a further step would move no rank by ``tolerance``.
     """
     per_user = edges.groupBy("userid").agg(F.count(F.lit(1)).alias("_k"))
     weighted = edges.join(per_user, "userid")
     out_weight = (weighted.groupBy("courseid")
                   .agg((F.sum("_k") - F.count(F.lit(1))).alias("_w"),
                        F.count(F.when(F.col("_k") > 1, 1)).alias("_users"))
-                  .where(F.col("_w") > 0))
+                  .where(F.col("_w") > 0)).checkpoint(eager=True)
     links = (weighted.where(F.col("_k") > 1).select("userid", "courseid")
              .join(out_weight.select("courseid"), "courseid").checkpoint(eager=True))
     nodes = out_weight.count()
     if not nodes:
         return out_weight.select("courseid", F.lit(0.0).alias("rank"))
-    base = (1.0 - damping) / nodes
-    rank = out_weight.select("courseid", "_w", "_users", F.lit(1.0 / nodes).alias("rank")).checkpoint(eager=True)
-    while True:  # each round shrinks the change by the damping factor
-        share = rank.select("courseid", (F.col("rank") / F.col("_w")).alias("_share"))
-        per_user_share = links.join(share, "courseid").groupBy("userid").agg(F.sum("_share").alias("_s"))
-        incoming = links.join(per_user_share, "userid").groupBy("courseid").agg(F.sum("_s").alias("_in"))
-        new = (rank.join(incoming, "courseid", "left")
-               .select("courseid", "_w", "_users", F.col("rank").alias("_prev"),
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0))
-                                                        - F.col("_users") * F.col("rank") / F.col("_w")))
-                       .alias("rank")))
-        # Each round reads the previous ranks twice, so the state is cut from
-        # its lineage every round to keep the plan from doubling.
-        new = new.checkpoint(eager=True)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
-        rank = new.drop("_prev")
-        if delta is None or delta < tolerance:
-            return rank.select("courseid", "rank")
+
+    # _share is rank/W, _off what a step would add to the rank, _way the search direction.
+    base = F.lit((1.0 - damping) / nodes)
+    state = out_weight.select("*", F.lit(0.0).alias("_share"), base.alias("_off"), (base / F.col("_w")).alias("_way"))
+
+    def distance(rows: DataFrame) -> tuple[float, float]:
+        return rows.agg(F.sum(F.col("_off") * F.col("_off") / F.col("_w")), F.max(F.abs("_off"))).first()
+
+    squares, largest = distance(state)
+    while largest >= tolerance:
+        incoming = (links.join(state.select("courseid", "_way"), "courseid")
+                    .select("courseid", F.sum("_way").over(Window.partitionBy("userid")).alias("_s"))
+                    .groupBy("courseid").agg(F.sum("_s").alias("_pull")))
+        # Each round reads the state several times, so it is cut from its lineage
+        # every round to keep the plan from growing.
+        moved = state.join(incoming, "courseid", "left").withColumn(
+            "_pull", F.col("_w") * F.col("_way") - F.lit(damping) * (F.coalesce("_pull", F.lit(0.0)) - F.col("_users") * F.col("_way"))
+        ).checkpoint(eager=True)
+        length = squares / moved.agg(F.sum(F.col("_way") * F.col("_pull"))).first()[0]
+        state = moved.select("courseid", "_w", "_users", (F.col("_share") + F.lit(length) * F.col("_way")).alias("_share"),
+                             (F.col("_off") - F.lit(length) * F.col("_pull")).alias("_off"), "_way")
+        before, (squares, largest) = squares, distance(state)
+        state = state.withColumn("_way", F.col("_off") / F.col("_w") + F.lit(squares / before) * F.col("_way"))
+    return state.select("courseid", (F.col("_share") * F.col("_w")).alias("rank"))
 
 
 def co_enrolled_course_counts(edges: DataFrame) -> DataFrame:
     """``(courseid, neighbours)``: the exact number of other courses sharing a user.
 
-    Each user's courses become bitmaps, one per range of course ids, and a course unites
-    those of its users, so no pair of courses is built.
+    A user's courses become numbers of 64 bits, each for a range of course ids, and a course
+    unites those of its users. So a user with many courses gives far fewer rows than pairs,
+    and one with few courses only short ones.
     """
-    bitmaps = (edges.groupBy("userid", F.bitmap_bucket_number("courseid").alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("courseid")).alias("courses")))
-    united = edges.join(bitmaps, "userid").groupBy("courseid", "bucket").agg(F.bitmap_or_agg("courses").alias("courses"))
-    return united.groupBy("courseid").agg((F.sum(F.bitmap_count("courses")) - 1).alias("neighbours"))
+    word = F.shiftright("courseid", 6)
+    bit = F.expr("shiftleft(1L, CAST(courseid & 63 AS INT))")
+    held = edges.groupBy("userid", word.alias("word")).agg(F.bit_or(bit).alias("courses"))
+    united = edges.join(held, "userid").groupBy("courseid", "word").agg(F.bit_or("courses").alias("courses"))
+    return united.groupBy("courseid").agg((F.sum(F.bit_count("courses")) - 1).alias("neighbours"))

@@ -124,3 +124,15 @@ def test_neighbours_are_exact_for_many_courses(spark):
     edges = spark.range(40_000).select(F.lit(1).alias("userid"), F.col("id").alias("courseid"))
     counts = co_enrolled_course_counts(edges).groupBy("neighbours").count().collect()
     assert [(r.neighbours, r["count"]) for r in counts] == [(39_999, 40_000)]
+
+
+def test_rank_of_a_chain_needs_few_rounds(spark, monkeypatch):
+    """Along a chain, ranks even out slowly: repeating the step until nothing moves takes over a hundred rounds."""
+    edges = spark.createDataFrame([(u, c) for u in range(24) for c in (u, u + 1)], "userid long, courseid long")
+    rounds, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda self, *a, **k: rounds.append(1) or checkpoint(self, *a, **k))
+    got = {row.courseid: row.rank for row in weighted_course_rank(edges).collect()}
+    links = np.eye(25, k=1) + np.eye(25, k=-1)
+    expected = np.linalg.solve(np.eye(25) - 0.85 * links / links.sum(axis=0), np.full(25, 0.15 / 25))
+    assert max(abs(got[c] - expected[c]) for c in range(25)) < 1e-9
+    assert len(rounds) < 40

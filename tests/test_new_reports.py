@@ -7,14 +7,16 @@ import hashlib
 import hmac
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from learnlytics.plans import refresh
 from learnlytics.plans.conference import conference_peak_load
 from learnlytics.plans.export import log_research_export, padded_keys, run_log_research_export
-from learnlytics.plans.recommendations import recommend_courses
+from learnlytics.plans.recommendations import best_courses, recommend_courses
 from learnlytics.plans.retention import enrolment_cohort_retention
 from learnlytics.sinks.publish import JdbcTarget, conform_by_name, publish, read_published, reports_folder
 from learnlytics.sources.streams import LOG_SCHEMA
@@ -127,3 +129,22 @@ def test_database_writer_gets_batches_and_few_connections():
     publish(Recorder(), target, "stats", "append")
     assert told == [("repartition", 3), ("format", "jdbc"), ("option", "url", "jdbc:none"), ("option", "dbtable", "reports.stats"),
                     ("option", "batchsize", 500), ("option", "truncate", "false"), ("option", "user", "made-up"), ("mode", "append"), ("save",)]
+
+
+def test_best_courses_are_those_of_all_scores(spark):
+    source = random.Random(8)
+    taken = {user: set(source.sample(range(1, 3000), 40)) for user in range(1, 700)}
+    pairs = spark.createDataFrame([(u, c) for u, courses in taken.items() for c in courses], "userid long, courseid long").checkpoint()
+    model = ALS(rank=4, maxIter=2, seed=1, implicitPrefs=True, userCol="userid", itemCol="courseid", ratingCol="taken").fit(
+        pairs.withColumn("taken", F.lit(1.0)))
+    people = pairs.select("userid").where("userid % 3 = 0").distinct()
+    found = {}
+    for row in best_courses(model, people, pairs, 7).collect():
+        found.setdefault(row.userid, []).append((row.score, row.courseid))
+    courses = {row.id: np.array(row.features) for row in model.itemFactors.collect()}
+    users = {row.id: np.array(row.features) for row in model.userFactors.collect()}
+    assert set(found) == {user for user in taken if user % 3 == 0}
+    for user, best in found.items():
+        scores = {course: float(users[user] @ values) for course, values in courses.items() if course not in taken[user]}
+        assert [score for score, _ in sorted(best, reverse=True)] == pytest.approx(sorted(scores.values())[:-8:-1], rel=1e-4)
+        assert all(scores[course] == pytest.approx(score, rel=1e-4) for score, course in best) and len(dict(best)) <= 7

@@ -1,11 +1,14 @@
-"""Exact top-k search: BM25 over a sharded inverted index with block-max pruning.
+"""Exact top-k search: BM25 over a sharded inverted index.
 
-Each shard of documents gets an inverted index whose postings are cut into blocks of
-consecutive documents, with the largest term frequency and the shortest text of every
-block. For a query the sum of its terms' upper bounds tells the best score a block could
-hold. The most promising blocks are scored first; after that only blocks that can still
-beat the k-th best score are. Shards use the statistics of the whole corpus, so their
-results merge into the exact top k.
+Each shard of documents gets an inverted index with the largest impact of every term. For
+a query the sum of its terms' upper bounds tells the best score a shard could hold, and
+only shards that can beat the k-th best score so far are searched.
+
+Most postings belong to few common terms. In a task these become a dense matrix, so many
+queries are scored at once by a matrix product in single precision, to which the postings
+of rarer terms are added. Documents that may be among the best by these rough scores are
+then scored exactly. Shards use the statistics of the whole corpus, so their results merge
+into the exact top k.
 
 The queries' weighted terms lie in a lookup table, which the tasks of all shards map; no
 query passes through the driver.
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from learnlytics.llm.batches import encoded, id_and_text, text_slices, words
+from learnlytics.llm.collocations import mixed
 from learnlytics.llm.lookup import LookupTable, write_lookup
 from learnlytics.llm.numbering import numbered
 from learnlytics.session import scratch_path, shared_dir
@@ -36,19 +40,23 @@ from learnlytics.sources.tables import read_table
 
 K1, B = 1.2, 0.75
 TOP = 10
-BLOCK_DOCS = 64
 SHARD_BYTES = 16 << 20
+DOC_BITS = 16  # of a document's number in its shard
+DOC_MASK = (1 << DOC_BITS) - 1
+COMMON = 0.04  # share of a shard's documents from which a term is common
+DENSE_CELLS = 1 << 23  # of common terms times documents; more terms are left to their postings
+SCORED_CELLS = 1 << 18  # of queries times documents that are scored together
+ROUGH = 1e-4  # more than single precision can be wrong by
 QUERIES_AT_ONCE = 1 << 16  # a task remembers the k-th best score of as many
-FIRST_BLOCKS = 4
 FIRST_SHARDS = 8
 
 
 def term_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (row, term) pairs with their counts, sorted by term and row, and each
     row's number of words. Terms are hashes of lower-cased words."""
-    split = [words(text.lower()) for text in texts]
-    sizes = np.array([len(found) for found in split], np.int64)
-    terms = np.fromiter((xxhash.xxh64_intdigest(word) for found in split for word in found), np.uint64).view(np.int64)
+    hashes = [np.fromiter(map(xxhash.xxh64_intdigest, words(text.lower())), np.uint64) for text in texts]
+    sizes = np.array([len(found) for found in hashes], np.int64)
+    terms = np.concatenate([np.zeros(0, np.uint64), *hashes]).view(np.int64)
     order = np.argsort(terms, kind="stable")  # rows stay in order
     terms, rows = terms[order], np.repeat(np.arange(len(texts)), sizes)[order]
     first = np.flatnonzero((np.diff(terms, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0))
@@ -65,52 +73,82 @@ def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class Shard:
-    """The searchable index of one shard, for given corpus statistics."""
+    """The searchable index of one shard, for given corpus statistics.
+
+    Terms that many of its documents hold also have a row each in a dense matrix."""
 
     def __init__(self, row, mean_words: float):
         def read(name: str, dtype: str) -> np.ndarray:
             return np.frombuffer(row[name], dtype)
 
-        self.terms, self.first = read("terms", "<i8"), np.append(read("first", "<u4"), 0).astype(np.int64)
-        self.docs, counts = read("docs", "<u2").astype(np.int64), read("counts", "<u4").astype(float)
-        self.first[-1] = len(self.docs)
+        self.terms, docs, counts = read("terms", "<i8"), read("docs", "<u2").astype(np.int64), read("counts", "<u4")
+        self.first = np.append(read("first", "<u4"), len(docs)).astype(np.int64)
         norm = K1 * (1 - B + B * read("sizes", "<u4") / max(mean_words, 1e-9))
-        self.impact = counts * (K1 + 1) / (counts + norm[self.docs])
-        term_of = np.repeat(np.arange(len(self.terms)), np.diff(self.first))
-        block = self.docs // BLOCK_DOCS
-        self.posting = np.flatnonzero((np.diff(term_of, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-        self.block = block[self.posting]
-        self.best = np.maximum.reduceat(self.impact, self.posting) if len(self.posting) else self.impact
-        self.entry = np.searchsorted(self.posting, self.first)
-        self.posting = np.append(self.posting, len(self.docs))
-        self.n_docs = len(norm)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, top: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that may be among the ``top`` best, and their scores; those that score
-        less than ``least`` may be left out. Documents without a query term have no score."""
+        self.n_docs, held_by = len(norm), np.diff(self.first)
+        self.impact = counts * (K1 + 1) / (counts + norm[docs])
+        self.most = np.maximum.reduceat(self.impact, self.first[:-1]) if len(docs) else self.impact
+        self.posting = np.repeat(np.arange(len(self.terms)) << DOC_BITS, held_by) | docs
+        # Documents with the same words score the same, so only those with the least ids count.
+        words_hash = np.zeros(self.n_docs, np.uint64)
+        np.add.at(words_hash, docs, mixed(np.repeat(self.terms, held_by).view(np.uint64), counts.astype(np.uint64)))
+        order = np.lexsort((np.array(row["doc_ids"]), words_hash))
+        self.copy = np.zeros(self.n_docs, np.int64)
+        self.copy[order] = np.arange(self.n_docs) - np.searchsorted(words_hash[order], words_hash[order])
+        common = np.argsort(-held_by, kind="stable")[:DENSE_CELLS // max(1, self.n_docs)]
+        common = common[held_by[common] >= COMMON * self.n_docs]
+        self.dense_row = np.full(len(self.terms), -1)
+        self.dense_row[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), self.n_docs), np.float32)
+        postings, owner = expand(self.first[common], self.first[common + 1])
+        self.dense[owner, docs[postings]] = self.impact[postings]
+
+    def search(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, top: int,
+               least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For queries numbered from 0, given as sorted numbers with a term and its weight
+        each: documents that may be among a query's ``top`` best, as query, document and
+        score. Those that score less than the query's ``least`` may be left out.
+        Documents without a query term have no score."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
         held = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, weights = at[held], weights[held]
-        entries, owner = expand(self.entry[at], self.entry[at + 1])
-        blocks = self.block[entries]
-        bound = np.bincount(blocks, self.best[entries] * weights[owner], -(-self.n_docs // BLOCK_DOCS))
-        bound = bound * (1 + 1e-9)  # numpy counts in integers where a shard has none of the terms
-        scores = np.zeros(self.n_docs)
-        open_blocks = bound > 0
-        if open_blocks.sum() > FIRST_BLOCKS:
-            ahead = np.zeros(len(bound), bool)
-            ahead[np.argpartition(-bound, FIRST_BLOCKS)[:FIRST_BLOCKS]] = True
-            passes = (ahead, ~ahead)
-        else:
-            passes = (open_blocks,)
-        for chosen in passes:
-            chosen = (chosen & open_blocks & (bound >= least))[blocks]
-            postings, entry = expand(self.posting[entries[chosen]], self.posting[entries[chosen] + 1])
-            scores += np.bincount(self.docs[postings], self.impact[postings] * weights[owner[chosen]][entry], self.n_docs)
-            if self.n_docs > top:
-                least = max(least, np.partition(scores, -top)[-top] * (1 - 1e-9))
-        found = np.flatnonzero((scores > 0) & (scores >= least))
-        return found, scores[found]
+        query, at, weights = query[held], at[held], weights[held]
+        bound = np.bincount(query, self.most[at] * weights, len(least)) * (1 + 1e-9)
+        worth = (bound > 0) & (bound >= least)
+        numbers, held = np.flatnonzero(worth), worth[query]
+        query, at, weights, least = (np.cumsum(worth) - 1)[query[held]], at[held], weights[held], least[worth]
+
+        scores = self.rough_scores(query, at, weights, len(numbers))
+        scores[:, self.copy >= top] = 0
+        least = np.maximum(least * (1 - ROUGH), np.finfo(np.float32).tiny).astype(np.float32)
+        crowded = np.flatnonzero((scores >= least[:, None]).sum(axis=1) > top)
+        if len(crowded):
+            least[crowded] = np.partition(scores[crowded], -top, axis=1)[:, -top] * (1 - 2 * ROUGH)
+        found, docs = np.nonzero(scores >= least[:, None])
+        step = max(1, SCORED_CELLS // max(1, np.bincount(query).max(initial=0)))
+        exact = [self.scores(found[i:i + step], docs[i:i + step], query, at, weights) for i in range(0, len(found), step)]
+        return numbers[found], docs, np.concatenate([np.zeros(0), *exact])
+
+    def rough_scores(self, query: np.ndarray, at: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+        """Every document's score for each query, good to a share of ROUGH."""
+        row = self.dense_row[at]
+        common, rare = row >= 0, np.flatnonzero(row < 0)
+        size = len(self.dense)
+        wanted = np.bincount(query[common] * size + row[common], weights[common], count * size)
+        scores = wanted.reshape(count, size).astype(np.float32) @ self.dense
+        postings, owner = expand(self.first[at[rare]], self.first[at[rare] + 1])
+        place = query[rare][owner] * self.n_docs + (self.posting[postings] & DOC_MASK)
+        np.add.at(scores.reshape(-1), place, (self.impact[postings] * weights[rare][owner]).astype(np.float32))
+        return scores
+
+    def scores(self, found: np.ndarray, docs: np.ndarray, query: np.ndarray, at: np.ndarray,
+               weights: np.ndarray) -> np.ndarray:
+        """The scores of pairs of a query and a document, summed in the order of the query's
+        terms, so that equal documents score the same in every shard."""
+        entry, pair = expand(np.searchsorted(query, found), np.searchsorted(query, found, "right"))
+        posting = at[entry] << DOC_BITS | docs[pair]
+        place = np.minimum(np.searchsorted(self.posting, posting), max(len(self.posting) - 1, 0))
+        held = self.posting[place] == posting
+        total = np.bincount(pair[held], self.impact[place[held]] * weights[entry[held]], len(found))
+        return total.astype(float)  # numpy counts in integers where there are no pairs
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -195,16 +233,20 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, id_col: str = "d
             least = np.zeros(len(keys))
             if known:
                 least = known.values(np.arange(keys.start, keys.stop), "score")[1] * (1 - 1e-9)
-            for row in (row for batch in batches for row in batch.to_pylist()):
+            for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
                 shard, ids = Shard(row, mean_words), np.array(row["doc_ids"])
-                out = []
-                for number, key in enumerate(keys):
-                    found, scores = shard.search(*table.group(key, "term", "weight"), top, least[number])
-                    best = np.lexsort((ids[found], -scores))[:top]
-                    if len(best) == top:
-                        least[number] = max(least[number], scores[best[-1]] * (1 - 1e-9))
-                    out.append((np.full(len(best), key), ids[found[best]], scores[best]))
-                yield pa.RecordBatch.from_pydict(dict(zip(("key", "doc_id", "score"), map(np.concatenate, zip(*out)))))
+                step = max(1, SCORED_CELLS // max(1, shard.n_docs))
+                for begin in range(0, len(keys), step):
+                    part, first = least[begin:begin + step], keys.start + begin
+                    key, terms, weights = table.between(first, first + len(part), "key", "term", "weight")
+                    number, found, scores = shard.search(key - first, terms, weights, top, part)
+                    order = np.lexsort((ids[found], -scores, number))
+                    number, found, scores = number[order], found[order], scores[order]
+                    place = np.arange(len(number)) - np.searchsorted(number, number)
+                    last, best = place == top - 1, place < top
+                    part[number[last]] = np.maximum(part[number[last]], scores[last] * (1 - 1e-9))
+                    yield pa.RecordBatch.from_pydict({"key": first + number[best], "doc_id": ids[found[best]],
+                                                      "score": scores[best]})
 
         return shards.drop("turn").mapInArrow(find, schema)
 

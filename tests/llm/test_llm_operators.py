@@ -358,3 +358,33 @@ def test_search_in_turns_matches_a_search_of_all_shards(spark, docs, monkeypatch
     monkeypatch.setattr(bm25_search, "FIRST_SHARDS", 100)
     whole = [tuple(r) for r in bm25_search.search(many, docs.where("doc_id != 7"), top=3).orderBy("query_id", "rank").collect()]
     assert [r[:3] for r in turns] == [r[:3] for r in whole] and len(whole) > 30
+
+
+def test_common_and_rare_terms_are_scored_alike(spark, monkeypatch):
+    source = random.Random(8)
+    rows = [(i, " ".join(source.choices(VOCABULARY, k=30)) + f" only{i % 40}") for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, rows[0][1])], "doc_id long, text string").repartition(2).checkpoint()
+
+    def found(share: float, cells: int) -> list[tuple]:
+        monkeypatch.setattr(bm25_search, "COMMON", share)
+        monkeypatch.setattr(bm25_search, "SCORED_CELLS", cells)
+        return [tuple(r) for r in bm25_search.search(docs, docs, top=4).orderBy("query_id", "rank").collect()]
+
+    some, none = found(0.04, 1000), found(2.0, 1 << 19)
+    assert some == none and len(some) == 301 * 4
+    assert {r[2] for r in some if r[0] == 300 and r[1] <= 2} == {0, 300}
+
+
+def test_queries_are_scored_together(monkeypatch):
+    texts = [prose(seed, 40).encode() for seed in range(200)]
+    rows, terms, counts, sizes = bm25_search.term_counts(texts)
+    first = np.flatnonzero(np.diff(terms, prepend=terms[0] - 1))
+    packed = {"terms": terms[first].astype("<i8"), "first": first.astype("<u4"), "docs": rows.astype("<u2"),
+              "counts": counts.astype("<u4"), "sizes": sizes.astype("<u4")}
+    row = {name: values.tobytes() for name, values in packed.items()} | {"doc_ids": list(range(200))}
+    shard = bm25_search.Shard(row, sizes.mean())
+    assert len(shard.dense) == (np.diff(np.append(first, len(terms))) >= 8).sum()
+    order = np.argsort(rows, kind="stable")
+    query, docs, scores = shard.search(rows[order], terms[order], np.ones(len(rows)), 1, np.zeros(200))
+    best = np.lexsort((-scores, query))[np.unique(np.sort(query), return_index=True)[1]]
+    assert docs[best].tolist() == list(range(200))

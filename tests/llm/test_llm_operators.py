@@ -141,6 +141,18 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert suffix_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_are_hashed_once(spark, docs, monkeypatch):
+    hashed, hash_runs = spark.sparkContext.accumulator(0), suffix_dedup.window_runs
+
+    def counted(text, length):
+        hashed.add(1)
+        return hash_runs(text, length)
+
+    monkeypatch.setattr(suffix_dedup, "window_runs", counted)
+    suffix_dedup.remove_repeated_passages(docs).collect()
+    assert hashed.value == docs.count()
+
+
 def test_model_is_a_probability_distribution_and_prefers_its_corpus(spark, docs, empty):
     model = ngram_model.train(docs.select("text"), order=3)
     after = np.arange(256) | (int.from_bytes(b"lo", "big") << 8)
